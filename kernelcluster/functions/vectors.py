@@ -117,6 +117,30 @@ def sparse_nnz(values="values") -> Column:
 # --- dense scatter ----------------------------------------------------------
 
 
+def sparse_entries(indices: pa.Array, values: pa.Array, widths: np.ndarray):
+    """``(row, zero-based position, value)`` of every entry of the well-formed rows of a batch.
+
+    Spark may evaluate a UDF before a filter on the same rows (when filters
+    on UDF output are combined), so rows with unequal arrays and entries
+    outside 1..width are skipped here rather than trusted; such rows come
+    out as zeros and are removed by the caller's filter.
+    """
+    if not len(indices):
+        empty = np.zeros(0, dtype=np.int64)
+        return empty, empty, np.zeros(0)
+    li = pc.fill_null(pc.list_value_length(indices), 0).to_numpy(zero_copy_only=False)
+    lv = pc.fill_null(pc.list_value_length(values), 0).to_numpy(zero_copy_only=False)
+    ok_row = li == lv
+    rows_i = pc.list_parent_indices(indices).to_numpy()
+    rows_v = pc.list_parent_indices(values).to_numpy()
+    idx = pc.fill_null(pc.list_flatten(indices), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    val = pc.list_flatten(values).to_numpy(zero_copy_only=False).astype(np.float64)
+    idx, rows = idx[ok_row[rows_i]], rows_i[ok_row[rows_i]]
+    val = val[ok_row[rows_v]]
+    keep = (idx >= 1) & (idx <= widths[rows])
+    return rows[keep], idx[keep] - 1, val[keep]
+
+
 def scatter_dense(indices: pa.Array, values: pa.Array, width: np.ndarray):
     """Scatter an Arrow batch of sparse rows into one flat dense buffer.
 
@@ -127,12 +151,9 @@ def scatter_dense(indices: pa.Array, values: pa.Array, width: np.ndarray):
     offsets = np.zeros(len(widths) + 1, dtype=np.int64)
     np.cumsum(widths, out=offsets[1:])
     flat = np.zeros(int(offsets[-1]), dtype=np.float64)
-    if len(indices):
-        rows = pc.list_parent_indices(indices).to_numpy()
-        idx = pc.list_flatten(indices).to_numpy(zero_copy_only=False).astype(np.int64)
-        val = pc.list_flatten(values).to_numpy(zero_copy_only=False).astype(np.float64)
-        if len(idx):
-            flat[offsets[rows] + idx - 1] = val
+    rows, pos, val = sparse_entries(indices, values, widths)
+    if len(pos):
+        flat[offsets[rows] + pos] = val
     return flat, offsets
 
 
@@ -144,10 +165,17 @@ def dense_rows(indices: pa.Array, values: pa.Array, width: int, rows: np.ndarray
     return flat.reshape(len(rows), width)
 
 
-@F.arrow_udf("array<double>")
-def dense_vector(indices: pa.Array, values: pa.Array, width: pa.Array) -> pa.Array:
-    """Dense ``width``-long array of a sparse vector: element i-1 holds the value at index i."""
+def _dense_batch(indices: pa.Array, values: pa.Array, width: pa.Array) -> pa.Array:
     w = width.to_numpy(zero_copy_only=False)
     flat, offsets = scatter_dense(indices, values, w)
     mask = pc.or_(pc.is_null(indices), pc.is_null(width))
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat), mask=mask)
+
+
+def dense_vector(indices="indices", values="values", width="num_features") -> Column:
+    """Dense ``width``-long array of a sparse vector: element i-1 holds the value at index i.
+
+    One Arrow batch is scattered at a time; null arrays or width give null.
+    """
+    udf = F.arrow_udf(_dense_batch, "array<double>")
+    return udf(_c(indices), _c(values), _c(width))

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kernelcluster.functions.vectors import dense_rows
+from kernelcluster.functions.vectors import dense_rows, sparse_entries
 
 # Widths up to this keep one dense accumulator per partition and group.
 DENSE_GRAM_MAX_WIDTH = 4096
@@ -211,9 +211,7 @@ def _project_batch(matrices, keys, a, b, dense_input):
             y = x.reshape(len(rows), m.shape[0]) @ m
         else:
             sub_i, sub_v = a.take(pa.array(rows)), b.take(pa.array(rows))
-            parent = pc.list_parent_indices(sub_i).to_numpy()
-            idx = pc.list_flatten(sub_i).to_numpy(zero_copy_only=False).astype(np.int64) - 1
-            val = pc.list_flatten(sub_v).to_numpy(zero_copy_only=False).astype(np.float64)
+            parent, idx, val = sparse_entries(sub_i, sub_v, np.full(len(rows), m.shape[0]))
             y = np.zeros((len(rows), m.shape[1]))
             np.add.at(y, parent, m[idx] * val[:, None])
         t = m.shape[1]

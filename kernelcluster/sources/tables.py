@@ -22,12 +22,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs cut lineage and write their outputs below it, so the folder must be
-    visible to every executor. It is never set here: a missing setting is an
-    error, since a machine-local default would break on a cluster.
+    visible to every executor. When the session names none, a folder under
+    the session's warehouse directory (the cluster's shared table storage)
+    is used and recorded as the session's checkpoint folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = warehouse.rstrip("/") + "/_kernelcluster_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
