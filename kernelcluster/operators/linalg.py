@@ -123,9 +123,52 @@ def sign_fixed(vectors: np.ndarray) -> np.ndarray:
     return out
 
 
+def pivoted_cholesky(gram: np.ndarray, rel_tol: float = 1e-12, max_rank: int | None = None) -> np.ndarray:
+    """``L`` (d x r) with ``gram ~= L L^T``, taking the largest remaining diagonal first.
+
+    Stops when the remaining diagonal is below ``rel_tol`` times the largest
+    initial one, so for a Gram matrix of rank r it costs O(d r^2) rather
+    than the O(d^3) of a full eigen-decomposition.
+    """
+    d = gram.shape[0]
+    limit = d if max_rank is None else min(d, int(max_rank))
+    diag = np.diag(gram).astype(np.float64).copy()
+    if d == 0 or diag.max() <= 0:
+        return np.zeros((d, 0))
+    stop = diag.max() * rel_tol
+    L = np.zeros((d, limit))
+    for k in range(limit):
+        j = int(np.argmax(diag))
+        if diag[j] <= stop:
+            return L[:, :k]
+        col = (gram[:, j] - L[:, :k] @ L[j, :k]) / np.sqrt(diag[j])
+        L[:, k] = col
+        diag -= col * col
+        diag[j] = 0.0
+    return L
+
+
 def top_eigenpairs(gram: np.ndarray, count: int, rank_tol: float = 1e-10):
-    """Largest ``count`` eigenpairs of a symmetric PSD matrix, dropping numerically zero ones."""
+    """Largest ``count`` eigenpairs of a symmetric PSD matrix, dropping numerically zero ones.
+
+    Wide matrices of low rank (a Gram matrix with fewer rows than columns)
+    are first factored by a pivoted Cholesky decomposition; the eigenpairs of
+    the small r x r matrix L^T L then give those of the Gram matrix.
+    """
+    d = gram.shape[0]
+    if d > 256:
+        L = pivoted_cholesky(gram, max_rank=d // 4)
+        if L.shape[1] < d // 4:
+            w, u = np.linalg.eigh(L.T @ L)
+            v = L @ u
+            norms = np.linalg.norm(v, axis=0)
+            v = v / np.where(norms > 0, norms, 1.0)
+            return _top(w, v, count, rank_tol)
     w, v = np.linalg.eigh(gram)
+    return _top(w, v, count, rank_tol)
+
+
+def _top(w, v, count, rank_tol):
     order = np.argsort(w)[::-1]
     w, v = w[order], v[:, order]
     if len(w) == 0 or w[0] <= 0:
@@ -175,9 +218,17 @@ class Projection:
     matrices: dict
 
 
-def collect_projection(svd: DataFrame, key: str, max_bytes: int = 256 * 1024 * 1024) -> Projection:
-    """Stack each group's right singular vectors into a width x t matrix on the driver."""
-    cells = svd.agg(F.sum(F.size("vector")).alias("c")).first()["c"] or 0
+def collect_projection(svd: DataFrame, key: str, expected_cells: int | None = None,
+                       max_bytes: int = 256 * 1024 * 1024) -> Projection:
+    """Stack each group's right singular vectors into a width x t matrix on the driver.
+
+    ``expected_cells`` bounds the numbers collected (rank times the sum of
+    the widths); it is checked before the single collecting job. Without it
+    the size is measured by an extra job first.
+    """
+    cells = expected_cells
+    if cells is None:
+        cells = svd.agg(F.sum(F.size("vector")).alias("c")).first()["c"] or 0
     if cells * 8 > max_bytes:
         raise ValueError(f"projection matrices need {cells * 8} bytes, above the {max_bytes} byte bound")
     mats: dict = {}

@@ -70,10 +70,17 @@ def landmark_sample_exact(spark: SparkSession, tables_dir: str, sketch_size: int
     return lm.select("collection_id", F.col("landmark_rank").cast("int"), "vec_id")
 
 
+def width_sum(spark: SparkSession, tables_dir: str) -> int:
+    """Sum of the declared widths of all catalogued collections (a bound on per-collection state)."""
+    return int(read_table(spark, tables_dir, "collections").agg(F.sum("num_features")).first()[0] or 0)
+
+
 def fitted_nystrom(spark: SparkSession, tables_dir: str, sketch_size: int = DEFAULT_SKETCH,
                    seed: int = DEFAULT_SEED, sigma: float = DEFAULT_SIGMA) -> dict:
-    """Nystrom state per collection from its exact-size landmarks."""
-    return fit_nystrom(landmark_rows(spark, tables_dir, sketch_size, seed), "collection_id", _check_sigma(sigma))
+    """Nystrom state per collection from its exact-size landmarks (at most c x width numbers each)."""
+    bound = int(sketch_size) * width_sum(spark, tables_dir)
+    return fit_nystrom(landmark_rows(spark, tables_dir, sketch_size, seed), "collection_id", _check_sigma(sigma),
+                       expected_cells=bound)
 
 
 def _per_vector(spark: SparkSession, tables_dir: str, output: str, name: str, heads: dict | None = None,
@@ -148,7 +155,8 @@ def truncated_svd(spark: SparkSession, tables_dir: str, rank: int = DEFAULT_RANK
 
 def svd_reduce(spark: SparkSession, tables_dir: str, rank: int = DEFAULT_RANK) -> DataFrame:
     """Every vector projected on its collection's top right singular vectors."""
-    proj = collect_projection(_svd(spark, tables_dir, rank), "collection_id")
+    proj = collect_projection(_svd(spark, tables_dir, rank), "collection_id",
+                              expected_cells=int(rank) * width_sum(spark, tables_dir))
     v = usable_vectors(spark, tables_dir)
     udf = projector(proj, dense_input=False)
     return v.select("vec_id", "collection_id",
@@ -196,7 +204,8 @@ def kernel_svd_features(spark: SparkSession, tables_dir: str, rank: int = DEFAUL
     widths = spark.createDataFrame([(k, g.factor.shape[1]) for k, g in models.items()],
                                    "collection_id bigint, width int")
     svd = truncated_svd_from_gram(cells, widths, "collection_id", rank)
-    proj = collect_projection(svd, "collection_id")
+    proj = collect_projection(svd, "collection_id",
+                              expected_cells=int(rank) * sum(g.factor.shape[1] for g in models.values()))
     heads = {k: models[k].factor @ proj.matrices[k] for k in proj.matrices if k in models}
     udf = nystrom_transform(models, "project", heads)
     return v.select("vec_id", "collection_id",
