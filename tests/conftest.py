@@ -1,14 +1,21 @@
 import os
+import sys
 import tempfile
 
 import pytest
 
+sys.path.insert(0, os.path.dirname(__file__))
+
 from kernelcluster.session import local_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="kc-test-")
+def scratch():
+    return tempfile.mkdtemp(prefix="kc-test-")
+
+
+@pytest.fixture(scope="session")
+def spark(scratch):
     s = local_session(cores=4, shuffle_partitions=4, checkpoint_dir=os.path.join(scratch, "checkpoints"))
     yield s
     s.stop()
@@ -22,3 +29,8 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(data_root):
+    return os.path.join(data_root, "odd")
