@@ -112,6 +112,98 @@ def gram_cells(df: DataFrame, key: str, width: str, features: str | None = None)
     )
 
 
+BLOCK_SCHEMA = "gkey bigint, bi int, bj int, rows int, cols int, value array<double>"
+
+
+def _block_partition(batches, dense_input, block):
+    """Per partition: the upper blocks of each group's partial X^T X, one dense block per row."""
+    acc: dict = {}
+    for batch in batches:
+        keys = np.asarray(batch.column("gkey").to_numpy(zero_copy_only=False))
+        widths = np.asarray(batch.column("width").to_numpy(zero_copy_only=False))
+        for key in np.unique(keys):
+            rows = np.nonzero(keys == key)[0]
+            width = int(widths[rows[0]])
+            for x in _chunks(batch, rows, width, dense_input):
+                for lo in range(0, width, block):
+                    for hi in range(lo, width, block):
+                        g = x[:, lo : lo + block].T @ x[:, hi : hi + block]
+                        k = (int(key), lo, hi)
+                        if k in acc:
+                            acc[k] += g
+                        else:
+                            acc[k] = g
+    for (key, bi, bj), g in acc.items():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([key], pa.int64()), pa.array([bi], pa.int32()), pa.array([bj], pa.int32()),
+             pa.array([g.shape[0]], pa.int32()), pa.array([g.shape[1]], pa.int32()),
+             pa.array([g.reshape(-1)], pa.list_(pa.float64()))],
+            names=["gkey", "bi", "bj", "rows", "cols", "value"],
+        )
+
+
+def _sum_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
+    total = np.sum(np.stack([np.asarray(v, dtype=np.float64) for v in pdf["value"]]), axis=0)
+    first = pdf.iloc[0]
+    return pd.DataFrame({"gkey": [first["gkey"]], "bi": [first["bi"]], "bj": [first["bj"]],
+                         "rows": [first["rows"]], "cols": [first["cols"]], "value": [total]})
+
+
+def gram_blocks(df: DataFrame, key: str, width: str, features: str | None = None,
+                block: int = GRAM_BLOCK, fan_in: int = 32) -> DataFrame:
+    """Each group's X^T X as dense upper blocks ``(key, bi, bj, rows, cols, value)``.
+
+    ``bi`` and ``bj`` are the 0-based row and column offsets of a block.
+
+    Every partition adds up its rows into one partial block set per group;
+    the partials are summed as a two-level tree (first within salted
+    subsets of at most about ``fan_in`` partitions, then across them), so no
+    task receives more than ``fan_in`` partial blocks of one cell range,
+    however many partitions the input has. The shuffle carries whole blocks,
+    not one row per cell.
+    """
+    dense_input = features is not None
+    cols = [F.col(key).cast("long").alias("gkey"), F.col(width).cast("int").alias("width")]
+    if dense_input:
+        cols.append(F.col(features).cast("array<double>").alias("features"))
+    else:
+        cols += [F.col("indices"), F.col("values")]
+    partial = df.select(*cols).mapInArrow(lambda it: _block_partition(it, dense_input, block), BLOCK_SCHEMA)
+    salted = partial.withColumn("_salt", F.spark_partition_id() % F.lit(int(fan_in)))
+    level1 = salted.groupBy("gkey", "bi", "bj", "_salt").applyInPandas(
+        lambda pdf: _sum_blocks(pdf.drop(columns=["_salt"])), BLOCK_SCHEMA)
+    return level1.groupBy("gkey", "bi", "bj").applyInPandas(_sum_blocks, BLOCK_SCHEMA).withColumnRenamed(
+        "gkey", key)
+
+
+def truncated_svd_from_blocks(blocks: DataFrame, key: str, rank: int) -> DataFrame:
+    """Top ``rank`` singular values and sign-fixed right singular vectors per group from Gram blocks.
+
+    One task per group assembles its width x width Gram matrix (bounded by
+    the declared width, not the row count) and decomposes it.
+    """
+    s = int(rank)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        d = int(max((pdf["bi"] + pdf["rows"]).max(), (pdf["bj"] + pdf["cols"]).max()))
+        g = np.zeros((d, d))
+        for bi, bj, r, c, v in zip(pdf["bi"], pdf["bj"], pdf["rows"], pdf["cols"], pdf["value"]):
+            b = np.asarray(v, dtype=np.float64).reshape(r, c)
+            g[bi : bi + r, bj : bj + c] = b
+            if bi != bj:
+                g[bj : bj + c, bi : bi + r] = b.T
+        w, vec = top_eigenpairs(g, s)
+        return pd.DataFrame({
+            "gkey": np.full(len(w), int(pdf["gkey"].iloc[0]), dtype=np.int64),
+            "rank": np.arange(1, len(w) + 1, dtype=np.int32),
+            "singular_value": np.sqrt(np.maximum(w, 0.0)),
+            "vector": [vec[:, r].tolist() for r in range(len(w))],
+        })
+
+    return blocks.withColumnRenamed(key, "gkey").groupBy("gkey").applyInPandas(solve, SVD_SCHEMA).withColumnRenamed(
+        "gkey", key)
+
+
 def sign_fixed(vectors: np.ndarray) -> np.ndarray:
     """Flip each column so its largest-magnitude element (lowest position on ties) is positive."""
     out = vectors.copy()

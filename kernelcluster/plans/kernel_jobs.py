@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from kernelcluster.functions.vectors import dense_vector
 from kernelcluster.operators.linalg import (
     collect_projection,
+    gram_blocks,
     gram_cells,
     projector,
-    truncated_svd_from_gram,
+    truncated_svd_from_blocks,
 )
 from kernelcluster.operators.nystrom import fit_nystrom, nystrom_transform
 from kernelcluster.operators.sampling import bernoulli_landmarks, exact_landmarks, sample_fraction as _fraction
@@ -143,9 +144,8 @@ def feature_gram_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _svd(spark: SparkSession, tables_dir: str, rank: int) -> DataFrame:
-    widths = read_table(spark, tables_dir, "collections").select(
-        "collection_id", F.col("num_features").alias("width"))
-    return truncated_svd_from_gram(feature_gram_matrix(spark, tables_dir), widths, "collection_id", rank)
+    v = usable_vectors(spark, tables_dir).select("collection_id", "num_features", "indices", "values")
+    return truncated_svd_from_blocks(gram_blocks(v, "collection_id", "num_features"), "collection_id", rank)
 
 
 def truncated_svd(spark: SparkSession, tables_dir: str, rank: int = DEFAULT_RANK) -> DataFrame:
@@ -200,10 +200,7 @@ def kernel_svd_features(spark: SparkSession, tables_dir: str, rank: int = DEFAUL
     v = v.where(F.col("collection_id").isin(list(models)))
     phi = v.select("collection_id", feats(F.col("collection_id"), F.col("indices"), F.col("values")).alias("phi"))
     phi = phi.withColumn("l", F.size("phi"))
-    cells = gram_cells(phi, "collection_id", "l", features="phi")
-    widths = spark.createDataFrame([(k, g.factor.shape[1]) for k, g in models.items()],
-                                   "collection_id bigint, width int")
-    svd = truncated_svd_from_gram(cells, widths, "collection_id", rank)
+    svd = truncated_svd_from_blocks(gram_blocks(phi, "collection_id", "l", features="phi"), "collection_id", rank)
     proj = collect_projection(svd, "collection_id",
                               expected_cells=int(rank) * sum(g.factor.shape[1] for g in models.values()))
     heads = {k: models[k].factor @ proj.matrices[k] for k in proj.matrices if k in models}

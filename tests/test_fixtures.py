@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from kernelcluster.functions.vectors import dense_vector, label_to_int
 from kernelcluster.operators.kernel_kmeans import ClusterParams
 from kernelcluster.operators.kmeans import kmeans_plus_plus, lloyd
-from kernelcluster.operators.linalg import Projection, gram_cells, projector, truncated_svd_from_gram
+from kernelcluster.operators.linalg import (
+    Projection,
+    gram_blocks,
+    gram_cells,
+    projector,
+    truncated_svd_from_blocks,
+    truncated_svd_from_gram,
+)
 from kernelcluster.operators.metrics import nmi_score
 from kernelcluster.operators.nystrom import fit_group, nystrom_transform
 from kernelcluster.operators.sampling import exact_landmarks
@@ -98,6 +105,23 @@ def test_svd_is_not_pca(spark):
     svd = truncated_svd_from_gram(cells, widths, "g", 2).orderBy("rank").collect()
     assert np.allclose([r.singular_value for r in svd], [20.0, 3.162278], atol=1e-6)
     assert np.allclose(svd[0].vector, [1.0, 0.0])
+    blocks = truncated_svd_from_blocks(gram_blocks(df, "g", "w", features="x", block=1), "g", 2)
+    assert np.allclose([r.singular_value for r in blocks.orderBy("rank").collect()], [20.0, 3.162278], atol=1e-6)
+
+
+def test_block_and_cell_gram_agree_with_numpy(spark):
+    rng = np.random.RandomState(5)
+    x = rng.normal(size=(40, 7))
+    df = spark.createDataFrame([(i % 2, x[i].tolist()) for i in range(40)], "g long, x array<double>").withColumn(
+        "w", F.lit(7)).repartition(3)
+    for g in (0, 1):
+        want = x[g::2].T @ x[g::2]
+        u, sv, vt = np.linalg.svd(x[g::2], full_matrices=False)
+        got = truncated_svd_from_blocks(gram_blocks(df, "g", "w", features="x", block=3), "g", 7).where(
+            f"g = {g}").orderBy("rank").collect()
+        assert np.allclose([r.singular_value for r in got], sv, atol=1e-9)
+        v = np.array([r.vector for r in got]).T
+        assert np.allclose(v @ np.diag([r.singular_value ** 2 for r in got]) @ v.T, want, atol=1e-8)
 
 
 @pytest.mark.parametrize("labels,preds,mi,geo,ari", [
