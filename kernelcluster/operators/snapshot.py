@@ -34,9 +34,17 @@ def latest_per_key(df: DataFrame, key: str = "vec_id", order: str = "ingested_at
     return df.groupBy(key).agg(row).select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def current_vectors(vectors: DataFrame) -> DataFrame:
-    """Merge re-deliveries and corrections into one current row per vector id."""
-    return latest_per_key(vectors.select(*VECTOR_COLUMNS))
+# What validation and the numeric jobs need; the scan then skips the other columns.
+CONTENT_COLUMNS = ("vec_id", "collection_id", "label", "indices", "values", "ingested_at")
+
+
+def current_vectors(vectors: DataFrame, columns: tuple = VECTOR_COLUMNS) -> DataFrame:
+    """Merge re-deliveries and corrections into one current row per vector id.
+
+    Only ``columns`` (which must include ``vec_id`` and ``ingested_at``) are
+    carried, so the Parquet scan reads nothing else.
+    """
+    return latest_per_key(vectors.select(*columns))
 
 
 def vectors_as_of(vectors: DataFrame, as_of) -> DataFrame:
@@ -64,7 +72,7 @@ def valid_vectors(vectors: DataFrame, collections: DataFrame) -> DataFrame:
     Valid means non-null arrays of equal length, indices strictly increasing
     in 1..num_features of a catalogued collection and finite values.
     """
-    checked = checked_vectors(current_vectors(vectors), collections)
+    checked = checked_vectors(current_vectors(vectors, CONTENT_COLUMNS), collections)
     return (
         checked.where(F.col("reason").isNull())
         .drop("reason")

@@ -20,6 +20,7 @@ from kernelcluster.functions.vectors import (
     utc_date,
 )
 from kernelcluster.operators.snapshot import (
+    CONTENT_COLUMNS,
     VECTOR_COLUMNS,
     checked_vectors,
     current_vectors,
@@ -128,7 +129,7 @@ def collection_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per collection: deliveries, current vectors, valid and invalid ones, missing labels."""
     vectors, collections = _tables(spark, tables_dir)
     deliveries = vectors.groupBy("collection_id").agg(F.count(F.lit(1)).alias("deliveries"))
-    checked = checked_vectors(current_vectors(vectors), collections)
+    checked = checked_vectors(current_vectors(vectors, CONTENT_COLUMNS), collections)
     current = checked.groupBy("collection_id").agg(
         F.count(F.lit(1)).alias("current"),
         F.sum(F.col("reason").isNull().cast("long")).alias("valid"),
