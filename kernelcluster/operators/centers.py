@@ -45,8 +45,8 @@ def usable_models(centers: DataFrame, collections: DataFrame) -> DataFrame:
     fits = F.coalesce(F.size("center") == F.col("num_features"), F.lit(False))
     return (
         rows.withColumn("_ok", F.min(fits.cast("int")).over(per_model))
-        .withColumn("_colls", F.approx_count_distinct("collection_id").over(per_model))
-        .where((F.col("_ok") == 1) & (F.col("_colls") == 1))
+        .withColumn("_one", F.min("collection_id").over(per_model) == F.max("collection_id").over(per_model))
+        .where((F.col("_ok") == 1) & F.col("_one"))
         .select("model_id", "collection_id", "cluster", "center", "num_features")
     )
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +50,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files with their file and 1-based line number: ``file_path, line_no, line``.
+
+    Files are read split by split like any text input (compressed files
+    that cannot be split are one split each), so a single large file is
+    spread over many tasks. Line numbers come from a small table with one
+    row per split: its line count and the lines before it in its file.
+    """
+    raw = spark.read.text(path).select(
+        F.input_file_name().alias("file_path"),
+        F.input_file_block_start().alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+        F.col("value").alias("line"),
+    )
+    raw = cut_lineage(raw)
+    splits = raw.groupBy("file_path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = F.sum("_n").over(
+        Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.withColumn("_before", F.coalesce(before, F.lit(0)))
+    return raw.join(splits, ["file_path", "_block"]).select(
+        "file_path",
+        (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "line",
+    )
