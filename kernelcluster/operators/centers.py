@@ -61,6 +61,19 @@ class ModelBlock:
     matrices: list  # per model: k x width centres in cluster order
 
 
+def collect_center_rows(model_rows: DataFrame, columns: tuple = ("model_id", "cluster", "center"),
+                        max_bytes: int = DEFAULT_MAX_MODEL_BYTES) -> list:
+    """Collect centre rows for driver-side iteration state, refusing more than ``max_bytes`` of centres.
+
+    Lloyd passes keep the centres on the driver and broadcast them each pass,
+    so their size is measured by one aggregate before anything is collected.
+    """
+    size = model_rows.agg(F.sum(F.size("center")).alias("cells")).first()["cells"] or 0
+    if size * 8 > max_bytes:
+        raise ValueError(f"stored centres hold {size} numbers, above the {max_bytes} byte bound for iteration state")
+    return model_rows.select(*columns).collect()
+
+
 def collect_models(model_rows: DataFrame, key: str = "collection_id", max_bytes: int = DEFAULT_MAX_MODEL_BYTES):
     """Collect usable centre rows into ``{key: ModelBlock}``, or None if they exceed ``max_bytes``."""
     size = model_rows.agg(F.sum(F.size("center")).alias("cells")).first()["cells"] or 0
