@@ -2,8 +2,8 @@
 
 A group (a collection or a clustering run) stacks its rows into a tall matrix
 X. The Gram matrix X^T X is summed in two levels: every partition adds up its
-rows with BLAS inside ``mapInArrow`` and emits only the non-zero cells of its
-partial sum, then one hash aggregate on ``(group, i, j)`` adds the partials.
+rows inside ``mapInArrow`` (BLAS on dense chunks, outer products cell by cell
+on sparse rows) and emits its partial sum, then an aggregate adds the partials.
 The shuffle carries at most width^2 / 2 cells per partition and group, never
 one row per input vector. The eigen-decomposition then runs per group in
 ``applyInPandas``: its input is the width x width Gram matrix, bounded by the
@@ -23,33 +23,20 @@ from pyspark.sql import functions as F
 
 from kernelcluster.functions.vectors import dense_rows, sparse_entries
 
-# Widths up to this keep one dense accumulator per partition and group.
-DENSE_GRAM_MAX_WIDTH = 4096
-# Column block edge for wider matrices, and rows per dense chunk.
+# Column block edge of the partial Gram matrices, and doubles per dense chunk of rows.
 GRAM_BLOCK = 1024
 CHUNK_DOUBLES = 1 << 22
+# Products per chunk of sparse rows expanded into their outer-product cells.
+PAIR_CHUNK = 1 << 22
+# Sparse rows are expanded cell by cell when that many products, times this
+# factor, stay below the dense flop count; measured, one product added cell by
+# cell costs a few thousand BLAS flops, so the sparse path is only taken where
+# it wins by an order of magnitude (very wide, very sparse rows).
+SPARSE_COST = 16384
 
 GRAM_SCHEMA = "gkey bigint, i int, j int, value double"
 
 
-def _upper_cells(key, g, row_off, col_off, diagonal):
-    """Non-zero cells of a Gram block as Arrow columns (1-based i <= j)."""
-    if diagonal:
-        g = np.triu(g)
-    ii, jj = np.nonzero(g)
-    if not len(ii):
-        return None
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.full(len(ii), key, dtype=np.int64)),
-            pa.array((ii + row_off + 1).astype(np.int32)),
-            pa.array((jj + col_off + 1).astype(np.int32)),
-            pa.array(g[ii, jj]),
-        ],
-        names=["gkey", "i", "j", "value"],
-    )
-
-
 def _chunks(batch, rows, width, dense_input):
     step = max(1, CHUNK_DOUBLES // max(width, 1))
     feats = batch.column("features") if dense_input else None
@@ -62,33 +49,108 @@ def _chunks(batch, rows, width, dense_input):
             yield dense_rows(batch.column("indices"), batch.column("values"), width, part)
 
 
-def _gram_partition(batches, dense_input):
-    """Partial Gram cells of one partition, per group key."""
+def sparse_pairs(indices: pa.Array, values: pa.Array, rows: np.ndarray):
+    """0-based ``(i, j, product)`` for every cell i <= j of each chosen sparse row's outer product.
+
+    Indices rise strictly within a valid row, so pairing every entry with
+    itself and the entries after it yields each upper cell exactly once.
+    """
+    sub_i = indices.take(pa.array(rows))
+    sub_v = values.take(pa.array(rows))
+    lens = pc.fill_null(pc.list_value_length(sub_i), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    idx = pc.list_flatten(sub_i).to_numpy(zero_copy_only=False).astype(np.int64) - 1
+    val = pc.list_flatten(sub_v).to_numpy(zero_copy_only=False).astype(np.float64)
+    ends = np.repeat(np.cumsum(lens), lens)
+    partners = ends - np.arange(len(idx))
+    a = np.repeat(np.arange(len(idx)), partners)
+    b = a + (np.arange(len(a)) - np.repeat(np.cumsum(partners) - partners, partners))
+    return idx[a], idx[b], val[a] * val[b]
+
+
+def _add_block(acc, k, g):
+    if k in acc:
+        acc[k] += g
+    else:
+        acc[k] = g
+
+
+def _add_pairs(acc, key, width, block, i, j, v):
+    """Add upper cells into the dense blocks of ``acc``; diagonal blocks are kept whole (both triangles)."""
+    mirror = (i // block == j // block) & (i != j)
+    i, j, v = np.concatenate([i, j[mirror]]), np.concatenate([j, i[mirror]]), np.concatenate([v, v[mirror]])
+    nb = -(-width // block)
+    code = (i // block) * nb + j // block
+    order = np.argsort(code, kind="stable")
+    code, i, j, v = code[order], i[order], j[order], v[order]
+    starts = np.flatnonzero(np.r_[True, code[1:] != code[:-1]])
+    for a, b in zip(starts, np.r_[starts[1:], len(code)]):
+        lo, hi = int(code[a] // nb) * block, int(code[a] % nb) * block
+        r, w = min(block, width - lo), min(block, width - hi)
+        g = np.bincount((i[a:b] - lo) * w + (j[a:b] - hi), weights=v[a:b], minlength=r * w).reshape(r, w)
+        _add_block(acc, (int(key), lo, hi), g)
+
+
+def _pair_chunks(rows, pairs):
+    """Split ``rows`` into consecutive runs of about ``PAIR_CHUNK`` products (at least one row each)."""
+    cum = np.cumsum(pairs)
+    start = 0
+    while start < len(rows):
+        base = cum[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(cum, base + PAIR_CHUNK, side="right")))
+        yield rows[start:stop]
+        start = stop
+
+
+def _partial_blocks(batches, dense_input, block):
+    """One partition's partial X^T X per group, as dense upper blocks ``{(key, lo, hi): block}``.
+
+    Dense rows (or sparse rows that are not sparse enough to pay off) go
+    through BLAS a chunk at a time; sparse rows add their outer products cell
+    by cell, which costs the squared non-zero count per row instead of the
+    squared width.
+    """
     acc: dict = {}
     for batch in batches:
         keys = np.asarray(batch.column("gkey").to_numpy(zero_copy_only=False))
         widths = np.asarray(batch.column("width").to_numpy(zero_copy_only=False))
+        lens = None
+        if not dense_input:
+            lens = pc.fill_null(pc.list_value_length(batch.column("indices")), 0).to_numpy(
+                zero_copy_only=False).astype(np.int64)
         for key in np.unique(keys):
             rows = np.nonzero(keys == key)[0]
             width = int(widths[rows[0]])
-            for x in _chunks(batch, rows, width, dense_input):
-                if width <= DENSE_GRAM_MAX_WIDTH:
-                    g = x.T @ x
-                    if key in acc:
-                        acc[key] += g
-                    else:
-                        acc[key] = g
+            if lens is not None:
+                pairs = lens[rows] * (lens[rows] + 1) // 2
+                if int(pairs.sum()) * SPARSE_COST < len(rows) * width * width:
+                    for part in _pair_chunks(rows, pairs):
+                        i, j, v = sparse_pairs(batch.column("indices"), batch.column("values"), part)
+                        _add_pairs(acc, key, width, block, i, j, v)
                     continue
-                for lo in range(0, width, GRAM_BLOCK):
-                    for hi in range(lo, width, GRAM_BLOCK):
-                        g = x[:, lo : lo + GRAM_BLOCK].T @ x[:, hi : hi + GRAM_BLOCK]
-                        out = _upper_cells(key, g, lo, hi, lo == hi)
-                        if out is not None:
-                            yield out
-    for key, g in acc.items():
-        out = _upper_cells(key, g, 0, 0, True)
-        if out is not None:
-            yield out
+            for x in _chunks(batch, rows, width, dense_input):
+                for lo in range(0, width, block):
+                    for hi in range(lo, width, block):
+                        _add_block(acc, (int(key), lo, hi), x[:, lo : lo + block].T @ x[:, hi : hi + block])
+    return acc
+
+
+def _gram_partition(batches, dense_input, block=GRAM_BLOCK):
+    """Non-zero upper cells (1-based i <= j) of one partition's partial Gram matrices."""
+    for (key, lo, hi), g in _partial_blocks(batches, dense_input, block).items():
+        if lo == hi:
+            g = np.triu(g)
+        ii, jj = np.nonzero(g)
+        if not len(ii):
+            continue
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.full(len(ii), key, dtype=np.int64)),
+                pa.array((ii + lo + 1).astype(np.int32)),
+                pa.array((jj + hi + 1).astype(np.int32)),
+                pa.array(g[ii, jj]),
+            ],
+            names=["gkey", "i", "j", "value"],
+        )
 
 
 def gram_cells(df: DataFrame, key: str, width: str, features: str | None = None) -> DataFrame:
@@ -113,40 +175,54 @@ def gram_cells(df: DataFrame, key: str, width: str, features: str | None = None)
 
 
 BLOCK_SCHEMA = "gkey bigint, bi int, bj int, rows int, cols int, value array<double>"
+# Partial blocks in flight: ``pos`` is null for a dense block, else the
+# row-major positions of the non-zero ``value`` entries.
+PARTIAL_SCHEMA = "gkey bigint, bi int, bj int, _salt int, rows int, cols int, pos array<int>, value array<double>"
+
+
+def _block_row(key, bi, bj, salt, g, final=False):
+    """One block as a record batch; sparse (positions and values) when that is smaller."""
+    flat = g.reshape(-1)
+    nz = np.flatnonzero(flat)
+    sparse = not final and 3 * len(nz) < 2 * len(flat)
+    arrays = [pa.array([key], pa.int64()), pa.array([bi], pa.int32()), pa.array([bj], pa.int32())]
+    names = ["gkey", "bi", "bj"]
+    if not final:
+        arrays.append(pa.array([salt], pa.int32()))
+        names.append("_salt")
+    arrays += [pa.array([g.shape[0]], pa.int32()), pa.array([g.shape[1]], pa.int32())]
+    names += ["rows", "cols"]
+    if not final:
+        arrays.append(pa.array([nz.astype(np.int32) if sparse else None], pa.list_(pa.int32())))
+        names.append("pos")
+    arrays.append(pa.array([flat[nz] if sparse else flat], pa.list_(pa.float64())))
+    names.append("value")
+    return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
 def _block_partition(batches, dense_input, block):
-    """Per partition: the upper blocks of each group's partial X^T X, one dense block per row."""
-    acc: dict = {}
-    for batch in batches:
-        keys = np.asarray(batch.column("gkey").to_numpy(zero_copy_only=False))
-        widths = np.asarray(batch.column("width").to_numpy(zero_copy_only=False))
-        for key in np.unique(keys):
-            rows = np.nonzero(keys == key)[0]
-            width = int(widths[rows[0]])
-            for x in _chunks(batch, rows, width, dense_input):
-                for lo in range(0, width, block):
-                    for hi in range(lo, width, block):
-                        g = x[:, lo : lo + block].T @ x[:, hi : hi + block]
-                        k = (int(key), lo, hi)
-                        if k in acc:
-                            acc[k] += g
-                        else:
-                            acc[k] = g
-    for (key, bi, bj), g in acc.items():
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([key], pa.int64()), pa.array([bi], pa.int32()), pa.array([bj], pa.int32()),
-             pa.array([g.shape[0]], pa.int32()), pa.array([g.shape[1]], pa.int32()),
-             pa.array([g.reshape(-1)], pa.list_(pa.float64()))],
-            names=["gkey", "bi", "bj", "rows", "cols", "value"],
-        )
-
-
-def _sum_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum(np.stack([np.asarray(v, dtype=np.float64) for v in pdf["value"]]), axis=0)
-    first = pdf.iloc[0]
-    return pd.DataFrame({"gkey": [first["gkey"]], "bi": [first["bi"]], "bj": [first["bj"]],
-                         "rows": [first["rows"]], "cols": [first["cols"]], "value": [total]})
+    """Per partition: the upper blocks of each group's partial X^T X, one block per row."""
+    for (key, bi, bj), g in _partial_blocks(batches, dense_input, block).items():
+        yield _block_row(key, bi, bj, 0, g)
+
+
+def _sum_blocks(table: pa.Table, final: bool) -> pa.Table:
+    """Sum the partial blocks of one cell range; dense rows through one reshape, sparse ones by position."""
+    r, c = table.column("rows")[0].as_py(), table.column("cols")[0].as_py()
+    pos = table.column("pos").combine_chunks()
+    val = table.column("value").combine_chunks()
+    dense = pc.is_null(pos)
+    total = np.zeros(r * c)
+    d_val = val.filter(dense)
+    if len(d_val):
+        total += pc.list_flatten(d_val).to_numpy(zero_copy_only=False).reshape(len(d_val), r * c).sum(axis=0)
+    sparse = pc.invert(dense)
+    s_pos = pc.list_flatten(pos.filter(sparse)).to_numpy(zero_copy_only=False)
+    if len(s_pos):
+        s_val = pc.list_flatten(val.filter(sparse)).to_numpy(zero_copy_only=False)
+        total += np.bincount(s_pos, weights=s_val, minlength=r * c)
+    first = [table.column(n)[0].as_py() for n in ("gkey", "bi", "bj", "_salt")]
+    return pa.Table.from_batches([_block_row(*first, total.reshape(r, c), final=final)])
 
 
 def gram_blocks(df: DataFrame, key: str, width: str, features: str | None = None,
@@ -156,11 +232,13 @@ def gram_blocks(df: DataFrame, key: str, width: str, features: str | None = None
     ``bi`` and ``bj`` are the 0-based row and column offsets of a block.
 
     Every partition adds up its rows into one partial block set per group;
-    the partials are summed as a two-level tree (first within salted
-    subsets of at most about ``fan_in`` partitions, then across them), so no
-    task receives more than ``fan_in`` partial blocks of one cell range,
-    however many partitions the input has. The shuffle carries whole blocks,
-    not one row per cell.
+    the partials are summed in a tree whose levels each add up at most
+    ``fan_in`` partials of one cell range (partition ids divided by
+    ``fan_in`` per level), so no task holds more than ``fan_in`` blocks
+    however many partitions the input has; small inputs take one level.
+    Partial blocks travel as non-zero positions and values while that is
+    smaller than the dense block, which is the case for partitions holding
+    few sparse rows.
     """
     dense_input = features is not None
     cols = [F.col(key).cast("long").alias("gkey"), F.col(width).cast("int").alias("width")]
@@ -168,12 +246,17 @@ def gram_blocks(df: DataFrame, key: str, width: str, features: str | None = None
         cols.append(F.col(features).cast("array<double>").alias("features"))
     else:
         cols += [F.col("indices"), F.col("values")]
-    partial = df.select(*cols).mapInArrow(lambda it: _block_partition(it, dense_input, block), BLOCK_SCHEMA)
-    salted = partial.withColumn("_salt", F.spark_partition_id() % F.lit(int(fan_in)))
-    level1 = salted.groupBy("gkey", "bi", "bj", "_salt").applyInPandas(
-        lambda pdf: _sum_blocks(pdf.drop(columns=["_salt"])), BLOCK_SCHEMA)
-    return level1.groupBy("gkey", "bi", "bj").applyInPandas(_sum_blocks, BLOCK_SCHEMA).withColumnRenamed(
-        "gkey", key)
+    inputs = df.select(*cols)
+    count = max(1, inputs.rdd.getNumPartitions())
+    level = inputs.mapInArrow(lambda it: _block_partition(it, dense_input, block), PARTIAL_SCHEMA).withColumn(
+        "_salt", F.spark_partition_id())
+    fan_in = max(2, int(fan_in))
+    while count > fan_in:
+        count = -(-count // fan_in)
+        level = level.withColumn("_salt", F.floor(F.col("_salt") / F.lit(fan_in)).cast("int")).groupBy(
+            "gkey", "bi", "bj", "_salt").applyInArrow(lambda t: _sum_blocks(t, False), PARTIAL_SCHEMA)
+    return level.groupBy("gkey", "bi", "bj").applyInArrow(
+        lambda t: _sum_blocks(t, True), BLOCK_SCHEMA).withColumnRenamed("gkey", key)
 
 
 def truncated_svd_from_blocks(blocks: DataFrame, key: str, rank: int) -> DataFrame:

@@ -15,6 +15,7 @@ from kernelcluster.operators.linalg import (
     gram_blocks,
     gram_cells,
     projector,
+    sparse_pairs,
     truncated_svd_from_blocks,
     truncated_svd_from_gram,
 )
@@ -124,6 +125,54 @@ def test_block_and_cell_gram_agree_with_numpy(spark):
         assert np.allclose(v @ np.diag([r.singular_value ** 2 for r in got]) @ v.T, want, atol=1e-8)
 
 
+def _sparse_rows(rng, n, width, density):
+    rows = []
+    for _ in range(n):
+        k = rng.binomial(width, density)
+        idx = np.sort(rng.choice(width, k, replace=False)) + 1
+        rows.append((idx.tolist(), rng.normal(size=k).tolist()))
+    rows.append(([], []))
+    return rows
+
+
+def _dense_of(rows, width):
+    x = np.zeros((len(rows), width))
+    for r, (idx, val) in enumerate(rows):
+        x[r, np.array(idx, dtype=int) - 1] = val
+    return x
+
+
+def test_sparse_outer_products_cover_each_upper_cell_once():
+    import pyarrow as pa
+
+    rows = [([1, 3, 4], [2.0, -1.0, 0.5]), ([], []), ([2], [3.0])]
+    i, j, v = sparse_pairs(pa.array([r[0] for r in rows], pa.list_(pa.int32())),
+                           pa.array([r[1] for r in rows], pa.list_(pa.float64())), np.array([0, 1, 2]))
+    got = sorted(zip(i.tolist(), j.tolist(), v.tolist()))
+    assert got == [(0, 0, 4.0), (0, 2, -2.0), (0, 3, 1.0), (1, 1, 9.0), (2, 2, 1.0), (2, 3, -0.5), (3, 3, 0.25)]
+
+
+@pytest.mark.parametrize("width,density,block", [(3000, 0.01, 1024), (60, 0.05, 16), (24, 0.8, 7)])
+def test_sparse_and_dense_rows_give_the_same_gram(spark, width, density, block):
+    rng = np.random.default_rng(width)
+    rows = _sparse_rows(rng, 200, width, density)
+    want = _dense_of(rows, width).T @ _dense_of(rows, width)
+    df = spark.createDataFrame([(1, width, i, v) for i, v in rows],
+                               "g long, w int, indices array<int>, values array<double>").repartition(7)
+    # fan_in 2 over 7 partitions sums the partials in a three-level tree.
+    for fan_in in (32, 2):
+        got = np.zeros((width, width))
+        for r in gram_blocks(df, "g", "w", block=block, fan_in=fan_in).collect():
+            b = np.array(r.value).reshape(r.rows, r.cols)
+            got[r.bi:r.bi + r.rows, r.bj:r.bj + r.cols] = b
+            got[r.bj:r.bj + r.cols, r.bi:r.bi + r.rows] = b.T
+        assert np.allclose(got, want, atol=1e-9)
+    cells = np.zeros((width, width))
+    for r in gram_cells(df, "g", "w").collect():
+        cells[r.i - 1, r.j - 1] = r.value
+    assert np.allclose(cells, np.triu(want), atol=1e-9)
+
+
 @pytest.mark.parametrize("labels,preds,mi,geo,ari", [
     ([0, 0, 1, 1], [1, 1, 0, 0], 0.693147, 1.0, 1.0),
     ([0, 0, 1, 1], [0, 1, 0, 1], 0.0, 0.0, 0.0),
