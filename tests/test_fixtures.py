@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kernelcluster.functions.vectors import dense_vector, label_to_int
 from kernelcluster.operators.kernel_kmeans import ClusterParams
-from kernelcluster.operators.kmeans import kmeans_plus_plus, lloyd
+from kernelcluster.operators.kmeans import kmeans_plus_plus, lloyd, lloyd_step
 from kernelcluster.operators.linalg import (
     Projection,
     gram_blocks,
@@ -173,6 +173,27 @@ def test_sparse_and_dense_rows_give_the_same_gram(spark, width, density, block):
     assert np.allclose(cells, np.triu(want), atol=1e-9)
 
 
+def test_lloyd_partials_agree_collected_directly_or_aggregated(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(90, 4))
+    df = spark.createDataFrame([(int(i % 3), x[i].tolist()) for i in range(90)],
+                               "gkey long, features array<double>").repartition(5)
+    centres = {0: x[:2].copy(), 1: x[3:6].copy(), 2: x[6:7].copy(), 7: x[:2].copy()}
+    direct = lloyd_step(df, centres, dense_input=True, partitions=5)
+    summed = lloyd_step(df, centres, dense_input=True, partitions=None)
+    assert set(direct) == set(summed) == {0, 1, 2}
+    for g in (0, 1, 2):
+        rows = x[g::3]
+        d2 = ((rows[:, None, :] - centres[g][None, :, :]) ** 2).sum(axis=2)
+        best = d2.argmin(axis=1)
+        want_sums = np.array([rows[best == c].sum(axis=0) for c in range(len(centres[g]))])
+        want_counts = np.bincount(best, minlength=len(centres[g]))
+        for got in (direct[g], summed[g]):
+            assert np.allclose(got[0], want_sums)
+            assert np.array_equal(got[1], want_counts)
+            assert np.isclose(got[2].sum(), d2.min(axis=1).sum())
+
+
 @pytest.mark.parametrize("labels,preds,mi,geo,ari", [
     ([0, 0, 1, 1], [1, 1, 0, 0], 0.693147, 1.0, 1.0),
     ([0, 0, 1, 1], [0, 1, 0, 1], 0.0, 0.0, 0.0),
