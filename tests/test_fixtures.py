@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kernelcluster.functions.vectors import dense_vector, label_to_int
-from kernelcluster.operators.kernel_kmeans import ClusterParams
+from kernelcluster.operators.kernel_kmeans import ClusterParams, KernelKMeans
 from kernelcluster.operators.kmeans import kmeans_plus_plus, lloyd, lloyd_step
 from kernelcluster.operators.linalg import (
     Projection,
@@ -22,7 +22,7 @@ from kernelcluster.operators.linalg import (
 from kernelcluster.operators.metrics import nmi_score
 from kernelcluster.operators.nystrom import fit_group, nystrom_transform
 from kernelcluster.operators.sampling import exact_landmarks
-from kernelcluster.plans.clustering_jobs import cluster_rows, cluster_summary
+from kernelcluster.plans.clustering_jobs import cluster_rows, cluster_summary, kernel_kmeans_cost_per_run
 from kernelcluster.sources.assignment_text import classify_lines, pairs_of
 from kernelcluster.sources.libsvm_text import parse_lines, read_libsvm, read_libsvm_lines
 
@@ -247,6 +247,37 @@ def test_three_blobs_are_recovered(spark):
     assert sizes == [100, 100, 100]
 
 
+def test_training_cost_is_the_brute_force_sum_to_the_final_centres(spark):
+    rows = _blobs() + [(300, 0, [0.0, 0.0]), (301, 0, [0.0, 0.0])]  # a repeated point
+    df = spark.createDataFrame(rows, "vec_id long, label int, features array<double>")
+    two = df.select(F.lit(0).cast("long").alias("gkey"), "vec_id", "features").unionByName(
+        df.where("label < 2").select(F.lit(7).cast("long").alias("gkey"), "vec_id", "features"))
+    params = {0: ClusterParams(k=3, target_dim=4, sketch_size=25, sigma=2.0, seed=3),
+              7: ClusterParams(k=2, target_dim=3, sketch_size=20, sigma=3.0, seed=5)}
+    model = KernelKMeans(params, sparse=False).fit(two)
+    got = {r.gkey: (r.n, r.cost) for r in model.training_cost().collect()}
+    feats = model.training_features.select("gkey", "features").collect()
+    for g in params:
+        y = np.array([r.features for r in feats if r.gkey == g])
+        c = model.groups[g].centres
+        want = ((y[:, None, :] - c[None]) ** 2).sum(-1).min(axis=1).sum()
+        assert got[g][0] == len(y)
+        assert got[g][1] == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+def test_cost_per_run_covers_every_scored_run(spark, odd):
+    from kernelcluster.plans.clustering_jobs import kernel_kmeans_scored
+    costs = {r.run_id: r for r in kernel_kmeans_cost_per_run(spark, odd).collect()}
+    scored = {r.run_id: r for r in kernel_kmeans_scored(spark, odd).collect()}
+    assert set(costs) == set(scored)
+    for rid, r in costs.items():
+        assert r.cost >= 0 and r.n >= scored[rid].n
+        assert (r.mean_cost is None) == (r.n == 0)
+        assert (r.nmi is None) == (scored[rid].nmi is None)
+        if r.nmi is not None:
+            assert r.nmi == pytest.approx(scored[rid].nmi)
+
+
 def test_rings_need_the_kernel(spark):
     rows = _rings()
     df = spark.createDataFrame(rows, "vec_id long, label int, features array<double>")
