@@ -26,7 +26,7 @@ from kernelcluster.llm.storage import written
 from kernelcluster.llm.words import hash_words, mix64, pack_hashes, seeds64, slices, split_words, unpack_hashes
 from kernelcluster.sources.tables import fresh_output_dir, read_table
 
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 PART_TOKENS = 1 << 20
 # Counts up to this one get Good-Turing discounts.
 GOOD_TURING = 5
@@ -95,8 +95,10 @@ class Block:
         # The end of the text before stands for the start of a text.
         before = np.roll(self.tokens, 1)
         before[np.cumsum(self.counts) - self.counts] = np.searchsorted(self.vocabulary, _END)
-        hashes = mix64(self.vocabulary[before] * np.uint64(0xD6E8FEB86659FD93) + self.vocabulary[self.tokens])
-        self.pairs, first, self.pair_at = np.unique(hashes, return_index=True, return_inverse=True)
+        hashes = self.vocabulary[before]
+        hashes *= np.uint64(0xD6E8FEB86659FD93)
+        hashes += self.vocabulary[self.tokens]
+        self.pairs, first, self.pair_at = np.unique(mix64(hashes), return_index=True, return_inverse=True)
         self.history, self.word = before[first], self.tokens[first]
 
     def pair_counts(self) -> np.ndarray:
