@@ -13,6 +13,7 @@ import json
 import os
 import zlib
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,11 @@ END_OF_DOCUMENT = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 128 << 10
 TOKENIZER_FILE = "byte_bpe_50k.json"
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 600_000
+_JOINED_WORDS = 1000
 _MARK = "\x01"
+# How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 
 
 class WordEncoder:
@@ -52,6 +56,8 @@ class WordEncoder:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         spaces = r"[\s\v\x1c-\x1f\x{85}\p{Z}]"
         self.whole = "|".join([f"{spaces} (?:{spaces}|$)", _MARK, *(rf"\Q{s}\E" for s in special)])
+        pieces = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.opens = np.array([(piece or "")[:1] == _SPACE for piece in pieces])
         self._forget()
 
     def _forget(self) -> None:
@@ -67,10 +73,19 @@ class WordEncoder:
             self._forget()
         new = [w for w in words if w not in self.known]
         if new:
-            ids = self._ids(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids])])
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.int32) for x in ids)])
+            # Words with their space make one text, in which every id that opens with a space starts a word.
+            joined = [w for w in new if w[:1] == " " and w[1:2].strip()]
+            alone = [w for w in new if not (w[:1] == " " and w[1:2].strip())]
+            texts = ["".join(joined[i : i + _JOINED_WORDS]) for i in range(0, len(joined), _JOINED_WORDS)]
+            ids = np.fromiter(chain.from_iterable(self._ids(texts)), np.int32)
+            first = np.flatnonzero(self.opens[ids])
+            if len(first) != len(joined):
+                alone, joined, ids, first = joined + alone, [], ids[:0], first[:0]
+            each = self._ids(alone)
+            self.known.update(zip(joined + alone, range(len(self.known), len(self.known) + len(new))))
+            sizes = np.concatenate([np.diff(np.append(first, len(ids))), [len(x) for x in each]]).astype(np.int64)
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(each), np.int32)])
         return np.fromiter((self.known[w] for w in words), np.int64, len(words))
 
     def encode(self, texts: pa.Array, end: int) -> pa.ListArray:
