@@ -9,6 +9,7 @@ Vocabulary and pair counts grow with the corpus, so they are never gathered in
 one place. Documents are stored in blocks, a table bucketed by block. A block
 sends each of its distinct words, or pairs, once to the part of the count table
 that the hash belongs to, and gets the corpus count back in the same order.
+Pairs with a word that only one block has are counted right there.
 Parts hold a bounded number of entries, and no word is common enough to fill one.
 """
 
@@ -18,6 +19,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ GOOD_TURING = 5
 _KEY_BYTES = 6
 _END = seeds64(1, 7)[0]
 _BLOCKS = "block long, n_tokens long, ids array<long>, learn array<boolean>, counts array<int>, vocabulary binary, tokens binary"
-_ASKED = "block long, part int, keys binary, values binary"
+_ASKED = "block long, part int, keys binary, values binary, seen array<long>"
 _ANSWERS = "block long, part int, totals binary, owned binary, seen array<long>"
 _WEIGHTS = "block long, part int, totals binary"
 _SCORES = (
@@ -51,6 +53,14 @@ def _row(schema: str, *values) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, kinds)], names=_names(schema))
 
 
+def _shut(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def _open(data: bytes, kind) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
 def _blocks(batches):
     """Join documents to blocks: word hashes become numbers in a sorted vocabulary of the block."""
     task, made, held = TaskContext.get().partitionId(), 0, []
@@ -59,7 +69,7 @@ def _blocks(batches):
         ids, learn, counts, tokens = (np.concatenate(x) for x in zip(*held))
         vocabulary, tokens = np.unique(tokens, return_inverse=True)
         return _row(_BLOCKS, (task << 32) + made, len(tokens), ids, learn, counts, vocabulary.tobytes(),
-                    tokens.astype(np.int32).tobytes())
+                    _shut(tokens.astype(np.int32)))
 
     for whole in batches:
         for batch in slices(whole):
@@ -85,7 +95,7 @@ class Block:
         self.row, self.block = row, row["block"]
         self.counts = np.array(row["counts"])
         self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.int32)
+        self.tokens = _open(row["tokens"], np.int32)
         self.learn = np.repeat(np.array(row["learn"], dtype=bool), self.counts)
 
     def word_counts(self) -> np.ndarray:
@@ -100,12 +110,21 @@ class Block:
         hashes += self.vocabulary[self.tokens]
         self.pairs, first, self.pair_at = np.unique(mix64(hashes), return_index=True, return_inverse=True)
         self.history, self.word = before[first], self.tokens[first]
-
-    def pair_counts(self) -> np.ndarray:
-        return np.bincount(self.pair_at[self.learn], minlength=len(self.pairs))
+        self.own_pairs = np.bincount(self.pair_at[self.learn], minlength=len(self.pairs))
+        # A word that no other block has, has all its pairs here as well.
+        self.word_totals = self.answer("words", np.int64)
+        self.wide = self.answer("word_owned", np.uint8) < 2
+        self.wide_pairs = self.wide[self.history] & self.wide[self.word]
+
+    def pair_totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The corpus count of each pair, and whether this block is the one that adds it up."""
+        totals, owned = self.own_pairs.copy(), np.ones(len(self.pairs), dtype=bool)
+        totals[self.wide_pairs] = self.answer("pairs", np.int64)
+        owned[self.wide_pairs] = self.answer("pair_owned", np.uint8) > 0
+        return totals, owned
 
     def answer(self, name: str, kind) -> np.ndarray:
-        return np.frombuffer(b"".join(self.row[name]), kind)
+        return np.concatenate([np.empty(0, kind), *(_open(x, kind) for x in self.row[name] or ())])
 
 
 def _rows(batches):
@@ -114,12 +133,22 @@ def _rows(batches):
             yield Block({n: batch.column(n)[i].as_py() for n in batch.schema.names})
 
 
-def _ask(block: int, keys: np.ndarray, values: np.ndarray, bits: int):
-    """Send sorted keys, and a row of values for each, to the parts of a count table."""
+def _seen(counts: np.ndarray) -> np.ndarray:
+    """How many entries occur once, twice, and so on, how many there are, and the sum of their counts."""
+    low = np.bincount(np.minimum(counts, GOOD_TURING + 2), minlength=GOOD_TURING + 3)[1 : GOOD_TURING + 2]
+    return np.array([*low, np.count_nonzero(counts), counts.sum()], dtype=np.int64)
+
+
+def _ask(block: int, keys: np.ndarray, values: np.ndarray, bits: int, seen: np.ndarray | None = None):
+    """Send sorted keys, and a row of values for each, to the parts of a count table.
+
+    ``seen`` describes entries that are counted already; the first part adds it to its own.
+    """
     edges = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1)) if bits else [0, len(keys)]
     for part, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-        if b > a:
-            yield _row(_ASKED, block, part, pack_hashes(keys[a:b] << np.uint64(bits), _KEY_BYTES), values[a:b].tobytes())
+        if b > a or (seen is not None and not part):
+            yield _row(_ASKED, block, part, pack_hashes(keys[a:b] << np.uint64(bits), _KEY_BYTES), _shut(values[a:b]),
+                       None if part else seen)
 
 
 def _grouped(table: pa.Table):
@@ -132,27 +161,31 @@ def _grouped(table: pa.Table):
 
 def _count(table: pa.Table) -> pa.Table:
     rows, number, n, first, ends = _grouped(table)
-    given = np.frombuffer(b"".join(r["values"] for r in rows), np.int32)
+    given = np.concatenate([_open(r["values"], np.int32) for r in rows])
     totals = np.bincount(number, given, n).astype(np.int64)
-    owned = np.zeros(len(number), dtype=bool)
-    owned[first] = True
-    # How many entries occur once, twice, and so on, how many there are, and the sum of their counts.
-    seen = [*np.bincount(np.minimum(totals, GOOD_TURING + 2), minlength=GOOD_TURING + 2)[1 : GOOD_TURING + 2],
-            np.count_nonzero(totals), totals.sum()]
+    # 1 for the first block that has an entry, 2 if no other block has it.
+    owned = np.zeros(len(number), dtype=np.uint8)
+    owned[first] = np.where(np.bincount(number, minlength=n) == 1, 2, 1)
+    seen = sum([np.array(r["seen"]) for r in rows if r["seen"]], _seen(totals))
     answers = totals[number].astype(np.int64)
     return pa.Table.from_batches(
-        _row(_ANSWERS, r["block"], r["part"], answers[a:b].tobytes(), owned[a:b].tobytes(), None if a else seen)
-        for r, a, b in zip(rows, ends[:-1], ends[1:]))
+        _row(_ANSWERS, r["block"], r["part"], _shut(answers[a:b]), _shut(owned[a:b]), None if i else seen)
+        for i, (r, a, b) in enumerate(zip(rows, ends[:-1], ends[1:])))
+
+
+def _weights(used: np.ndarray, covered: np.ndarray) -> np.ndarray:
+    with np.errstate(all="ignore"):
+        return np.log10((1 - used) / (1 - covered))
 
 
 def _backoff(table: pa.Table) -> pa.Table:
     """The logarithm of each history's backoff weight, from the shares that its seen pairs take."""
     rows, number, n, _, ends = _grouped(table)
-    given = np.frombuffer(b"".join(r["values"] for r in rows), np.float64).reshape(-1, 2)
+    given = np.concatenate([_open(r["values"], np.float64) for r in rows]).reshape(-1, 2)
     used, covered = (np.bincount(number, x, n) for x in given.T)
-    weights = np.log10((1 - used) / (1 - covered))[number]
+    weights = _weights(used, covered)[number]
     return pa.Table.from_batches(
-        _row(_WEIGHTS, r["block"], r["part"], weights[a:b].tobytes()) for r, a, b in zip(rows, ends[:-1], ends[1:]))
+        _row(_WEIGHTS, r["block"], r["part"], _shut(weights[a:b])) for r, a, b in zip(rows, ends[:-1], ends[1:]))
 
 
 class Discounts:
@@ -214,7 +247,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     def attach(source, answers, **columns):
         """Give each block its answers, one list for each column, in the order of the parts."""
         lists = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", *columns.values()))).alias("all"))
-        return source.join(lists.select("block", *(F.col(f"all.{c}").alias(n) for n, c in columns.items())), "block")
+        return source.join(lists.select("block", *(F.col(f"all.{c}").alias(n) for n, c in columns.items())), "block", "left")
 
     def ask_words(batches):
         for b in _rows(batches):
@@ -223,31 +256,35 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     def ask_pairs(batches):
         for b in _rows(batches):
             b.find_pairs()
-            yield from _ask(b.block, b.pairs, b.pair_counts().astype(np.int32), bits)
+            wide = b.wide_pairs
+            yield from _ask(b.block, b.pairs[wide], b.own_pairs[wide].astype(np.int32), bits, _seen(b.own_pairs[~wide]))
 
     word_answers = exchange(blocks, ask_words, _count, _ANSWERS, "katz_words")
-    pair_answers = exchange(blocks, ask_pairs, _count, _ANSWERS, "katz_pairs")
+    counted = attach(blocks, word_answers, words="totals", word_owned="owned")
+    pair_answers = exchange(counted, ask_pairs, _count, _ANSWERS, "katz_pairs")
     words, pairs = Discounts(word_answers), Discounts(pair_answers)
-    counted = attach(blocks, word_answers, words="totals")
-    counted = attach(counted, pair_answers, pairs="totals", owned="owned")
+    counted = attach(counted, pair_answers, pairs="totals", pair_owned="owned")
+
+    def shares(b, totals, owned):
+        """What the pairs owned by a block take from each history: their own shares, and those of their second words."""
+        mine = owned & (totals > 0)
+        history, word = b.history[mine], b.word_totals
+        used = np.bincount(history, pairs(totals[mine]) / word[history], len(word))
+        return np.stack([used, np.bincount(history, words.share(word[b.word[mine]]), len(word))], axis=1)
 
     def ask_backoff(batches):
         for b in _rows(batches):
             b.find_pairs()
-            word, pair = b.answer("words", np.int64), b.answer("pairs", np.int64)
-            # Every pair is added up by the one block that owns it.
-            mine = b.answer("owned", bool) & (pair > 0)
-            history = b.history[mine]
-            used = np.bincount(history, pairs(pair[mine]) / word[history], len(word))
-            covered = np.bincount(history, words.share(word[b.word[mine]]), len(word))
-            yield from _ask(b.block, b.vocabulary, np.stack([used, covered], axis=1), bits)
+            yield from _ask(b.block, b.vocabulary[b.wide], shares(b, *b.pair_totals())[b.wide], bits)
 
     weights = exchange(counted, ask_backoff, _backoff, _WEIGHTS, "katz_backoff")
 
     def score(batches):
         for b in _rows(batches):
             b.find_pairs()
-            word, pair, weight = b.answer("words", np.int64), b.answer("pairs", np.int64), b.answer("weights", np.float64)
+            word, (pair, owned) = b.word_totals, b.pair_totals()
+            weight = _weights(*shares(b, pair, owned).T)
+            weight[b.wide] = b.answer("weights", np.float64)
             seen = pair > 0
             single = np.log10(words.share(word))
             scores = weight[b.history] + single[b.word]
