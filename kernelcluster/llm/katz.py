@@ -61,31 +61,35 @@ def _open(data: bytes, kind) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
-def _blocks(batches):
+def _blocks(block_tokens: int):
     """Join documents to blocks: word hashes become numbers in a sorted vocabulary of the block."""
-    task, made, held = TaskContext.get().partitionId(), 0, []
-
-    def block():
-        ids, learn, counts, tokens = (np.concatenate(x) for x in zip(*held))
-        vocabulary, tokens = np.unique(tokens, return_inverse=True)
-        return _row(_BLOCKS, (task << 32) + made, len(tokens), ids, learn, counts, vocabulary.tobytes(),
-                    _shut(tokens.astype(np.int32)))
-
-    for whole in batches:
-        for batch in slices(whole):
-            words = split_words(batch.column(1))
-            counts = np.diff(words.first) + 1
-            tokens = np.full(counts.sum(), _END)
-            word = np.ones(len(tokens), dtype=bool)
-            word[np.cumsum(counts) - 1] = False
-            tokens[word] = hash_words(words)
-            held.append((batch.column(0).to_numpy(zero_copy_only=False), batch.column(2).to_numpy(zero_copy_only=False),
-                         counts.astype(np.int32), tokens))
-            if sum(len(x[3]) for x in held) >= BLOCK_TOKENS:
-                yield block()
-                made, held = made + 1, []
-    if held:
-        yield block()
+
+    def work(batches):
+        task, made, held = TaskContext.get().partitionId(), 0, []
+
+        def block():
+            ids, learn, counts, tokens = (np.concatenate(x) for x in zip(*held))
+            vocabulary, tokens = np.unique(tokens, return_inverse=True)
+            return _row(_BLOCKS, (task << 32) + made, len(tokens), ids, learn, counts, vocabulary.tobytes(),
+                        _shut(tokens.astype(np.int32)))
+
+        for whole in batches:
+            for batch in slices(whole):
+                words = split_words(batch.column(1))
+                counts = np.diff(words.first) + 1
+                tokens = np.full(counts.sum(), _END)
+                word = np.ones(len(tokens), dtype=bool)
+                word[np.cumsum(counts) - 1] = False
+                tokens[word] = hash_words(words)
+                held.append((batch.column(0).to_numpy(zero_copy_only=False), batch.column(2).to_numpy(zero_copy_only=False),
+                             counts.astype(np.int32), tokens))
+                if sum(len(x[3]) for x in held) >= block_tokens:
+                    yield block()
+                    made, held = made + 1, []
+        if held:
+            yield block()
+
+    return work
 
 
 class Block:
@@ -221,7 +225,10 @@ class Discounts:
         return np.where(counts > 0, self(counts) / max(self.total, 1), self.unseen)
 
 
-def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
+    block_tokens: int = BLOCK_TOKENS, part_tokens: int = PART_TOKENS,
+) -> DataFrame:
     """Train on the rows where ``learn`` holds and score all rows.
 
     Returns per row: ``key``, ``held_out``, ``n_tokens`` (words, A-Z
@@ -235,11 +242,11 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     rows = docs.select(F.col(key).cast("long"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     table = f"katz_blocks_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows.mapInArrow(_blocks, _BLOCKS).write.bucketBy(buckets, "block").option("compression", "zstd").option(
+    rows.mapInArrow(_blocks(block_tokens), _BLOCKS).write.bucketBy(buckets, "block").option("compression", "zstd").option(
         "path", fresh_output_dir(spark, "katz_blocks")).saveAsTable(table)
     blocks = spark.table(table)
     total = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-    bits = (total // PART_TOKENS).bit_length()
+    bits = (total // part_tokens).bit_length()
 
     def exchange(source, ask, answer, schema, job):
         return written(source.mapInArrow(ask, _ASKED).groupBy("part").applyInArrow(answer, schema), job)

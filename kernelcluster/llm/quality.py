@@ -112,7 +112,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, use: Column | None = None) -
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     # The sample is bounded, and the updates go through it one by one.
     sample = sample.repartition(1).sortWithinPartitions(order, "doc_id", "text").select("text", "quality")
-    return np.array(sample.mapInArrow(_train_partition, "weights array<double>").first()[0])
+    row = sample.mapInArrow(_train_partition, "weights array<double>").first()
+    return np.array(row[0]) if row else np.zeros((1 << TABLE_BITS) + 1)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
