@@ -107,13 +107,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, use: Column | None = None) -
         F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     if use is not None:
         known = known.where(use)
+    numbers = dict(known.groupBy("quality").count().collect())
     order = F.xxhash64("doc_id")
     chosen = [known.where(F.col("quality") == q).orderBy(order, "doc_id").limit(TRAINING_DOCUMENTS) for q in (0, 1)]
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     # The sample is bounded, and the updates go through it one by one.
     sample = sample.repartition(1).sortWithinPartitions(order, "doc_id", "text").select("text", "quality")
     row = sample.mapInArrow(_train_partition, "weights array<double>").first()
-    return np.array(row[0]) if row else np.zeros((1 << TABLE_BITS) + 1)
+    if not row:
+        return np.zeros((1 << TABLE_BITS) + 1)
+    weights = np.array(row[0])
+    if len(numbers) == 2:
+        # The sample has too many of the rarer label; the bias brings back the true odds.
+        taken = {q: min(n, TRAINING_DOCUMENTS) for q, n in numbers.items()}
+        weights[-1] += np.log(numbers[1] / taken[1]) - np.log(numbers[0] / taken[0])
+    return weights
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
