@@ -105,7 +105,8 @@ def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     Identical centres are scored once, so they tie exactly.
     """
     uniq, inverse = np.unique(centres, axis=0, return_inverse=True)
-    mu = uniq.mean(axis=0)
+    finite = uniq[np.isfinite(uniq).all(axis=1)]
+    mu = finite.mean(axis=0) if len(finite) else 0.0
     xc = x - mu
     cc = uniq - mu
     d2 = (xc * xc).sum(axis=1)[:, None] + (cc * cc).sum(axis=1)[None, :] - 2.0 * (xc @ cc.T)

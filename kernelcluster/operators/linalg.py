@@ -34,6 +34,10 @@ PAIR_CHUNK = 1 << 22
 # it wins by an order of magnitude (very wide, very sparse rows).
 SPARSE_COST = 16384
 
+# Eigenvalues of a Gram matrix up to this share of the largest are rounding errors, which leaves
+# singular values down to about 5e-7 of the largest.
+RANK_TOL = 2e-13
+
 GRAM_SCHEMA = "gkey bigint, i int, j int, value double"
 
 
@@ -123,6 +127,9 @@ def _partial_blocks(batches, dense_input, block):
             if lens is not None:
                 pairs = lens[rows] * (lens[rows] + 1) // 2
                 if int(pairs.sum()) * SPARSE_COST < len(rows) * width * width:
+                    # The last block is always there, so the blocks tell the declared width.
+                    last = (width - 1) // block * block
+                    _add_block(acc, (int(key), last, last), np.zeros((width - last, width - last)))
                     for part in _pair_chunks(rows, pairs):
                         i, j, v = sparse_pairs(batch.column("indices"), batch.column("values"), part)
                         _add_pairs(acc, key, width, block, i, j, v)
@@ -247,7 +254,9 @@ def gram_blocks(df: DataFrame, key: str, width: str, features: str | None = None
     else:
         cols += [F.col("indices"), F.col("values")]
     inputs = df.select(*cols)
-    count = max(1, inputs.rdd.getNumPartitions())
+    # An estimate is enough: the count only sets how many levels the tree has.
+    spark = df.sparkSession
+    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     level = inputs.mapInArrow(lambda it: _block_partition(it, dense_input, block), PARTIAL_SCHEMA).withColumn(
         "_salt", F.spark_partition_id())
     fan_in = max(2, int(fan_in))
@@ -323,7 +332,7 @@ def pivoted_cholesky(gram: np.ndarray, rel_tol: float = 1e-12, max_rank: int | N
     return L
 
 
-def top_eigenpairs(gram: np.ndarray, count: int, rank_tol: float = 1e-10):
+def top_eigenpairs(gram: np.ndarray, count: int, rank_tol: float = RANK_TOL):
     """Largest ``count`` eigenpairs of a symmetric PSD matrix, dropping numerically zero ones.
 
     Wide matrices of low rank (a Gram matrix with fewer rows than columns)
@@ -356,36 +365,6 @@ def _top(w, v, count, rank_tol):
 SVD_SCHEMA = "gkey bigint, rank int, singular_value double, vector array<double>"
 
 
-def truncated_svd_from_gram(cells: DataFrame, widths: DataFrame, key: str, rank: int) -> DataFrame:
-    """Top ``rank`` singular values and unit right singular vectors per group, uncentred.
-
-    ``widths`` maps each group ``key`` to its width. Singular values come
-    out descending; vectors are sign-fixed. One task per group builds the
-    width x width Gram matrix and runs ``numpy.linalg.eigh``.
-    """
-    s = int(rank)
-    joined = cells.join(widths.select(key, F.col("width").cast("int")), key).withColumnRenamed(key, "gkey")
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        d = int(pdf["width"].iloc[0])
-        g = np.zeros((d, d))
-        i = pdf["i"].to_numpy() - 1
-        j = pdf["j"].to_numpy() - 1
-        g[i, j] = pdf["value"].to_numpy()
-        g[j, i] = pdf["value"].to_numpy()
-        w, v = top_eigenpairs(g, s)
-        return pd.DataFrame(
-            {
-                "gkey": np.full(len(w), int(pdf["gkey"].iloc[0]), dtype=np.int64),
-                "rank": np.arange(1, len(w) + 1, dtype=np.int32),
-                "singular_value": np.sqrt(np.maximum(w, 0.0)),
-                "vector": [v[:, r].tolist() for r in range(len(w))],
-            }
-        )
-
-    return joined.groupBy("gkey").applyInPandas(solve, SVD_SCHEMA).withColumnRenamed("gkey", key)
-
-
 @dataclass
 class Projection:
     """Per group key, a width x t matrix whose columns are the directions to project on."""

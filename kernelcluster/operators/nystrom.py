@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from kernelcluster.functions.vectors import dense_rows
 from kernelcluster.operators.linalg import sign_fixed
+from kernelcluster.sources.tables import cut_lineage
 
 EPS = 2.22e-16
 CHUNK_DOUBLES = 1 << 22
@@ -82,18 +83,15 @@ def fit_group(landmarks: np.ndarray, sigma: float) -> NystromGroup:
     return g
 
 
-def collect_landmarks(landmarks: DataFrame, key: str, max_bytes: int = DEFAULT_MAX_LANDMARK_BYTES,
-                      expected_cells: int | None = None) -> dict:
+def collect_landmarks(landmarks: DataFrame, key: str, max_bytes: int = DEFAULT_MAX_LANDMARK_BYTES) -> dict:
     """Dense landmark matrices per group, ordered by ``landmark_rank``.
 
     ``landmarks`` holds ``key``, ``landmark_rank`` and dense ``features``.
-    Its size is bounded by the sketch sizes times the widths; pass that bound
-    as ``expected_cells`` to check it without an extra job, else it is
-    measured first.
+    A group has no more landmarks than rows, whatever its sketch size, so the
+    landmarks there are get measured before they are collected.
     """
-    cells = expected_cells
-    if cells is None:
-        cells = landmarks.agg(F.sum(F.size("features")).alias("c")).first()["c"] or 0
+    landmarks = cut_lineage(landmarks.select(key, "landmark_rank", "features"))
+    cells = landmarks.agg(F.sum(F.size("features")).alias("c")).first()["c"] or 0
     if cells * 8 > max_bytes:
         raise ValueError(f"landmarks need {cells * 8} bytes, above the {max_bytes} byte bound; lower the sketch size")
     rows = landmarks.select(key, "landmark_rank", "features").collect()
@@ -103,9 +101,9 @@ def collect_landmarks(landmarks: DataFrame, key: str, max_bytes: int = DEFAULT_M
     return {k: np.array([f for _, f in sorted(v)], dtype=np.float64) for k, v in grouped.items()}
 
 
-def fit_nystrom(landmarks: DataFrame, key: str, sigma, expected_cells: int | None = None) -> dict:
+def fit_nystrom(landmarks: DataFrame, key: str, sigma) -> dict:
     """Fit every group; ``sigma`` is one number or a ``{key: sigma}`` mapping."""
-    mats = collect_landmarks(landmarks, key, expected_cells=expected_cells)
+    mats = collect_landmarks(landmarks, key)
     return {k: fit_group(z, sigma[k] if isinstance(sigma, dict) else float(sigma)) for k, z in mats.items()}
 
 

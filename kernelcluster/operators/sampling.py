@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 from kernelcluster.functions.vectors import hash_unit, seeded_hash
 
 
+# Largest rank for which Spark cuts each partition of a window before the shuffle.
+GROUP_LIMIT = 1000
+PARTS = 64
+
+
 def sample_fraction(df: DataFrame, sketch_size: int, group: str = "collection_id") -> DataFrame:
     """Per group: ``n`` rows, the sketch size and the sampling fraction ``min(1, c / n)``."""
     c = int(sketch_size)
@@ -61,6 +66,12 @@ def exact_landmarks(
     """
     h = seeded_hash(key, seed if isinstance(seed, Column) else int(seed))
     order = Window.partitionBy(group).orderBy(h, F.col(key))
+    bound = max_sketch_size if isinstance(sketch_size, Column) else int(sketch_size)
+    if bound is None or bound > GROUP_LIMIT:
+        # Spark no longer cuts partitions for so many rows: pick the first of small parts of each group, then of those.
+        parts = Window.partitionBy(group, "_part").orderBy(h, F.col(key))
+        df = df.withColumn("_part", F.pmod(F.xxhash64(key), F.lit(PARTS))).withColumn("_first", F.row_number().over(parts))
+        df = df.where(F.col("_first") <= sketch_size).drop("_part", "_first")
     ranked = df.withColumn(rank_col, F.row_number().over(order))
     if isinstance(sketch_size, Column):
         bound = int(max_sketch_size) if max_sketch_size is not None else None

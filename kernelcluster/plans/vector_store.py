@@ -198,7 +198,7 @@ def duplicate_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = v.groupBy("collection_id", "indices", "values").agg(
         F.min("vec_id").alias("first_id"),
         F.count(F.lit(1)).alias("n_ids"),
-        F.size(F.collect_set("label")).cast("long").alias("label_values"),
+        F.count_distinct("label").alias("label_values"),
     )
     return groups.where(F.col("n_ids") >= 2).select("collection_id", "first_id", "n_ids", "label_values")
 

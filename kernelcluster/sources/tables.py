@@ -8,6 +8,7 @@ selections into them.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,11 +26,15 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs cut lineage and write their outputs below it, so the folder must be
     visible to every executor. When the session names none, a folder under
     the session's warehouse directory (the cluster's shared table storage)
-    is used and recorded as the session's checkpoint folder.
+    is used and recorded as the session's checkpoint folder. On a cluster
+    that must not be a local folder, which every executor would have for itself.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        local_folder = warehouse.startswith(("file:", "/"))
+        if local_folder and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = warehouse.rstrip("/") + "/_kernelcluster_checkpoints"
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -17,7 +17,6 @@ from kernelcluster.operators.linalg import (
     projector,
     sparse_pairs,
     truncated_svd_from_blocks,
-    truncated_svd_from_gram,
 )
 from kernelcluster.operators.metrics import nmi_score
 from kernelcluster.operators.nystrom import fit_group, nystrom_transform
@@ -101,13 +100,11 @@ def test_matrix_projection(spark):
 def test_svd_is_not_pca(spark):
     rows = [(0, [10.0, 1.0]), (0, [10.0, -1.0]), (0, [10.0, 2.0]), (0, [10.0, -2.0])]
     df = spark.createDataFrame(rows, "g long, x array<double>").withColumn("w", F.lit(2))
-    cells = gram_cells(df, "g", "w", features="x")
-    widths = spark.createDataFrame([(0, 2)], "g long, width int")
-    svd = truncated_svd_from_gram(cells, widths, "g", 2).orderBy("rank").collect()
-    assert np.allclose([r.singular_value for r in svd], [20.0, 3.162278], atol=1e-6)
-    assert np.allclose(svd[0].vector, [1.0, 0.0])
-    blocks = truncated_svd_from_blocks(gram_blocks(df, "g", "w", features="x", block=1), "g", 2)
-    assert np.allclose([r.singular_value for r in blocks.orderBy("rank").collect()], [20.0, 3.162278], atol=1e-6)
+    for block in (1, 1024):
+        svd = truncated_svd_from_blocks(gram_blocks(df, "g", "w", features="x", block=block), "g", 2)
+        svd = svd.orderBy("rank").collect()
+        assert np.allclose([r.singular_value for r in svd], [20.0, 3.162278], atol=1e-6)
+        assert np.allclose(svd[0].vector, [1.0, 0.0])
 
 
 def test_block_and_cell_gram_agree_with_numpy(spark):
@@ -285,7 +282,7 @@ def test_rings_need_the_kernel(spark):
     assert _nmi_of(spark, kernel, rows) > 0.99
     x = np.array([r[2] for r in rows])
     plain_rows = df.select(F.lit(0).cast("long").alias("gkey"), "vec_id", "features")
-    state = lloyd(plain_rows, {0: kmeans_plus_plus(x, 2, 1)}, 100)
+    state = lloyd(plain_rows, {0: kmeans_plus_plus(x, np.ones(len(x)), 2, 1)}, 100)
     c = state[0]["centres"]
     pred = np.argmin(((x[:, None, :] - c[None]) ** 2).sum(-1), axis=1)
     plain = spark.createDataFrame([(i, int(p)) for i, p in enumerate(pred)], "vec_id long, prediction int")
