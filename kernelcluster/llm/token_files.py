@@ -74,8 +74,9 @@ class WordEncoder:
         new = [w for w in words if w not in self.known]
         if new:
             # Words with their space make one text, in which every id that opens with a space starts a word.
-            joined = [w for w in new if w[:1] == " " and w[1:2].strip()]
-            alone = [w for w in new if not (w[:1] == " " and w[1:2].strip())]
+            joined, alone = [], []
+            for w in new:
+                (joined if w[:1] == " " and not w[1:2].isspace() and len(w) > 1 else alone).append(w)
             texts = ["".join(joined[i : i + _JOINED_WORDS]) for i in range(0, len(joined), _JOINED_WORDS)]
             ids = np.fromiter(chain.from_iterable(self._ids(texts)), np.int32)
             first = np.flatnonzero(self.opens[ids])
@@ -86,7 +87,7 @@ class WordEncoder:
             sizes = np.concatenate([np.diff(np.append(first, len(ids))), [len(x) for x in each]]).astype(np.int64)
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
             self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(each), np.int32)])
-        return np.fromiter((self.known[w] for w in words), np.int64, len(words))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array, end: int) -> pa.ListArray:
         """The ids of each text, followed by ``end``; null counts as empty."""
@@ -98,7 +99,9 @@ class WordEncoder:
         known = self._learn(words.dictionary.to_pylist())[words.indices.to_numpy()]
         sizes = np.diff(self.ends)[known]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.ends[known] - ends[:-1], sizes)]
+        place = np.repeat(self.ends[known] - ends[:-1], sizes)
+        place += np.arange(len(place))
+        ids = self.ids.take(place)
         ends = ends[parts.offsets.to_numpy()]
         by_word = iter(zip(ends[:-1], ends[1:]))
         at_once = iter(self._ids(texts.filter(pa.array(whole)).to_pylist()))
