@@ -51,6 +51,13 @@ def usable_models(centers: DataFrame, collections: DataFrame) -> DataFrame:
     )
 
 
+def finite_models(model_rows: DataFrame) -> DataFrame:
+    """The rows of the models whose centres hold finite numbers only."""
+    finite = F.forall("center", lambda v: F.coalesce(F.abs(v) < F.lit(float("inf")), F.lit(False)))
+    return model_rows.join(model_rows.where(~finite).select("model_id").distinct(), "model_id", "left_anti").select(
+        model_rows.columns)
+
+
 @dataclass
 class ModelBlock:
     """All models of one group key (a collection or a run), stacked."""

@@ -141,42 +141,16 @@ def _partial_blocks(batches, dense_input, block):
     return acc
 
 
-def _gram_partition(batches, dense_input, block=GRAM_BLOCK):
-    """Non-zero upper cells (1-based i <= j) of one partition's partial Gram matrices."""
-    for (key, lo, hi), g in _partial_blocks(batches, dense_input, block).items():
-        if lo == hi:
-            g = np.triu(g)
-        ii, jj = np.nonzero(g)
-        if not len(ii):
-            continue
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.full(len(ii), key, dtype=np.int64)),
-                pa.array((ii + lo + 1).astype(np.int32)),
-                pa.array((jj + hi + 1).astype(np.int32)),
-                pa.array(g[ii, jj]),
-            ],
-            names=["gkey", "i", "j", "value"],
-        )
-
-
 def gram_cells(df: DataFrame, key: str, width: str, features: str | None = None) -> DataFrame:
     """Non-zero cells ``(key, i, j, value)``, 1 <= i <= j <= width, of each group's X^T X.
 
     ``df`` holds sparse ``indices``/``values`` columns, or a dense array column
     named by ``features``. ``width`` is the group's vector width.
     """
-    dense_input = features is not None
-    cols = [F.col(key).cast("long").alias("gkey"), F.col(width).cast("int").alias("width")]
-    if dense_input:
-        cols.append(F.col(features).cast("array<double>").alias("features"))
-    else:
-        cols += [F.col("indices"), F.col("values")]
-    partial = df.select(*cols).mapInArrow(lambda it: _gram_partition(it, dense_input), GRAM_SCHEMA)
     return (
-        partial.groupBy("gkey", "i", "j")
-        .agg(F.sum("value").alias("value"))
-        .where(F.col("value") != 0)
+        _partial_blocks_tree(df, key, width, features, GRAM_BLOCK, 32)
+        .groupBy("gkey", "bi", "bj")
+        .applyInArrow(_block_cells, GRAM_SCHEMA)
         .withColumnRenamed("gkey", key)
     )
 
@@ -213,8 +187,8 @@ def _block_partition(batches, dense_input, block):
         yield _block_row(key, bi, bj, 0, g)
 
 
-def _sum_blocks(table: pa.Table, final: bool) -> pa.Table:
-    """Sum the partial blocks of one cell range; dense rows through one reshape, sparse ones by position."""
+def _block_total(table: pa.Table) -> np.ndarray:
+    """The sum of the partial blocks of one cell range; dense rows through one reshape, sparse ones by position."""
     r, c = table.column("rows")[0].as_py(), table.column("cols")[0].as_py()
     pos = table.column("pos").combine_chunks()
     val = table.column("value").combine_chunks()
@@ -228,8 +202,21 @@ def _sum_blocks(table: pa.Table, final: bool) -> pa.Table:
     if len(s_pos):
         s_val = pc.list_flatten(val.filter(sparse)).to_numpy(zero_copy_only=False)
         total += np.bincount(s_pos, weights=s_val, minlength=r * c)
+    return total.reshape(r, c)
+
+
+def _sum_blocks(table: pa.Table, final: bool) -> pa.Table:
     first = [table.column(n)[0].as_py() for n in ("gkey", "bi", "bj", "_salt")]
-    return pa.Table.from_batches([_block_row(*first, total.reshape(r, c), final=final)])
+    return pa.Table.from_batches([_block_row(*first, _block_total(table), final=final)])
+
+
+def _block_cells(table: pa.Table) -> pa.Table:
+    """The non-zero upper cells of one block."""
+    key, lo, hi = (table.column(n)[0].as_py() for n in ("gkey", "bi", "bj"))
+    total = _block_total(table)
+    i, j = np.nonzero(np.triu(total) if lo == hi else total)
+    return pa.table({"gkey": np.full(len(i), key, np.int64), "i": (i + lo + 1).astype(np.int32),
+                     "j": (j + hi + 1).astype(np.int32), "value": total[i, j]})
 
 
 def gram_blocks(df: DataFrame, key: str, width: str, features: str | None = None,
@@ -247,6 +234,12 @@ def gram_blocks(df: DataFrame, key: str, width: str, features: str | None = None
     smaller than the dense block, which is the case for partitions holding
     few sparse rows.
     """
+    return _partial_blocks_tree(df, key, width, features, block, fan_in).groupBy("gkey", "bi", "bj").applyInArrow(
+        lambda t: _sum_blocks(t, True), BLOCK_SCHEMA).withColumnRenamed("gkey", key)
+
+
+def _partial_blocks_tree(df: DataFrame, key: str, width: str, features: str | None, block: int, fan_in: int) -> DataFrame:
+    """All levels of the tree but the last."""
     dense_input = features is not None
     cols = [F.col(key).cast("long").alias("gkey"), F.col(width).cast("int").alias("width")]
     if dense_input:
@@ -264,8 +257,7 @@ def gram_blocks(df: DataFrame, key: str, width: str, features: str | None = None
         count = -(-count // fan_in)
         level = level.withColumn("_salt", F.floor(F.col("_salt") / F.lit(fan_in)).cast("int")).groupBy(
             "gkey", "bi", "bj", "_salt").applyInArrow(lambda t: _sum_blocks(t, False), PARTIAL_SCHEMA)
-    return level.groupBy("gkey", "bi", "bj").applyInArrow(
-        lambda t: _sum_blocks(t, True), BLOCK_SCHEMA).withColumnRenamed("gkey", key)
+    return level
 
 
 def truncated_svd_from_blocks(blocks: DataFrame, key: str, rank: int) -> DataFrame:

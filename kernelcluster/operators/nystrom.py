@@ -9,8 +9,8 @@ For a group (a collection or a clustering run) with m landmarks Z and kernel
 * U = Q_l Λ_l^(-1/2) (zero columns for the dropped pairs);
 * φ(x) = c_x U with c_x = κ(x, Z), so φ(x)·φ(y) ≈ κ(x, y).
 
-Fitting collects the landmarks, a sample whose size is bounded by the sketch
-size, and factors the m x m matrix W once. Everything per row (c_x, φ, and
+Fitting factors the m x m matrix W of each group in a task of its own and
+collects the result, whose size is bounded by the sketch size. Everything per row (c_x, φ, and
 products with later factors) happens inside one Arrow UDF per batch, so the
 n x m kernel block C is never materialized as rows or shuffled.
 """
@@ -18,6 +18,7 @@ n x m kernel block C is never materialized as rows or shuffled.
 from __future__ import annotations
 
 import math
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kernelcluster.functions.vectors import dense_rows
+from kernelcluster.operators.centers import squared_distances
 from kernelcluster.operators.linalg import sign_fixed
 from kernelcluster.sources.tables import cut_lineage
 
@@ -83,28 +85,72 @@ def fit_group(landmarks: np.ndarray, sigma: float) -> NystromGroup:
     return g
 
 
-def collect_landmarks(landmarks: DataFrame, key: str, max_bytes: int = DEFAULT_MAX_LANDMARK_BYTES) -> dict:
-    """Dense landmark matrices per group, ordered by ``landmark_rank``.
+def fit_landmarks(landmarks: DataFrame, key: str, fit, max_bytes: int = DEFAULT_MAX_LANDMARK_BYTES) -> dict:
+    """``{key: fit(key, dense landmarks in rank order)}``, computed on the executors, one task per group.
 
     ``landmarks`` holds ``key``, ``landmark_rank`` and dense ``features``.
     A group has no more landmarks than rows, whatever its sketch size, so the
-    landmarks there are get measured before they are collected.
+    landmarks there are get measured before any model is collected.
     """
-    landmarks = cut_lineage(landmarks.select(key, "landmark_rank", "features"))
+    landmarks = cut_lineage(landmarks.select(F.col(key).cast("long").alias("gkey"), "landmark_rank", "features"))
     cells = landmarks.agg(F.sum(F.size("features")).alias("c")).first()["c"] or 0
     if cells * 8 > max_bytes:
         raise ValueError(f"landmarks need {cells * 8} bytes, above the {max_bytes} byte bound; lower the sketch size")
-    rows = landmarks.select(key, "landmark_rank", "features").collect()
-    grouped: dict = {}
-    for r in rows:
-        grouped.setdefault(int(r[key]), []).append((int(r["landmark_rank"]), r["features"]))
-    return {k: np.array([f for _, f in sorted(v)], dtype=np.float64) for k, v in grouped.items()}
+
+    def work(table: pa.Table) -> pa.Table:
+        table = table.sort_by("landmark_rank")
+        group = table.column("gkey")[0].as_py()
+        flat = pc.list_flatten(table.column("features").combine_chunks()).to_numpy(zero_copy_only=False)
+        model = fit(group, np.asarray(flat, dtype=np.float64).reshape(len(table), -1))
+        return pa.table({"gkey": pa.array([group], pa.int64()), "model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    models = landmarks.groupBy("gkey").applyInArrow(work, "gkey long, model binary")
+    return {r["gkey"]: pickle.loads(r["model"]) for r in models.collect()}
 
 
 def fit_nystrom(landmarks: DataFrame, key: str, sigma) -> dict:
     """Fit every group; ``sigma`` is one number or a ``{key: sigma}`` mapping."""
-    mats = collect_landmarks(landmarks, key)
-    return {k: fit_group(z, sigma[k] if isinstance(sigma, dict) else float(sigma)) for k, z in mats.items()}
+    return fit_landmarks(landmarks, key, lambda k, z: fit_group(z, sigma[k] if isinstance(sigma, dict) else float(sigma)))
+
+
+def approximation_errors(rows: DataFrame, landmarks: DataFrame, key: str, sketch_sizes: tuple, sigmas: tuple) -> DataFrame:
+    """What the kept eigenvectors miss of each group's kernel rows, for several sketch sizes and widths.
+
+    ``rows`` are sparse (``key, indices, values``). The landmarks of a smaller
+    sketch are the first of a larger one, so distances are computed once.
+    Returns ``key, sketch_size, sigma, landmarks`` and the Frobenius norms
+    ``error`` and ``norm``.
+    """
+    def fit(_, z):
+        return z, {(c, s): fit_group(z[:c], s).eigenvectors for c in sketch_sizes for s in sigmas}
+
+    models = fit_landmarks(landmarks, key, fit)
+
+    def measure(batches):
+        sums = {}
+        for batch in batches:
+            keys = batch.column(0).to_numpy(zero_copy_only=False)
+            for k in np.unique(keys):
+                z, kept = models[int(k)]
+                at = np.nonzero(keys == k)[0]
+                step = max(1, CHUNK_DOUBLES // max(z.shape))
+                for part in (at[i : i + step] for i in range(0, len(at), step)):
+                    d2 = squared_distances(dense_rows(batch.column(1), batch.column(2), z.shape[1], part), z)
+                    for (c, s), q in kept.items():
+                        kernel = np.exp(-d2[:, :c] / (2.0 * s * s))
+                        missed = kernel - (kernel @ q) @ q.T
+                        total = sums.setdefault((int(k), c, s, len(q)), np.zeros(2))
+                        total += (missed * missed).sum(), (kernel * kernel).sum()
+        columns = list(zip(*((*k, *v) for k, v in sums.items()))) or [()] * 6
+        types = [pa.int64(), pa.int32(), pa.float64(), pa.int64(), pa.float64(), pa.float64()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, types)],
+            names=["gkey", "sketch_size", "sigma", "landmarks", "error", "norm"])
+
+    parts = rows.select(F.col(key).cast("long").alias("gkey"), "indices", "values").mapInArrow(
+        measure, "gkey long, sketch_size int, sigma double, landmarks long, error double, norm double")
+    return parts.groupBy("gkey", "sketch_size", "sigma", "landmarks").agg(
+        F.sqrt(F.sum("error")).alias("error"), F.sqrt(F.sum("norm")).alias("norm")).withColumnRenamed("gkey", key)
 
 
 # --- per-row transforms -----------------------------------------------------

@@ -66,13 +66,13 @@ def checked_vectors(current: DataFrame, collections: DataFrame) -> DataFrame:
     )
 
 
-def valid_vectors(vectors: DataFrame, collections: DataFrame) -> DataFrame:
+def valid_vectors(vectors: DataFrame, collections: DataFrame, columns: tuple = CONTENT_COLUMNS) -> DataFrame:
     """Current valid vectors with ``num_features`` and the integer ``label_int``.
 
     Valid means non-null arrays of equal length, indices strictly increasing
     in 1..num_features of a catalogued collection and finite values.
     """
-    checked = checked_vectors(current_vectors(vectors, CONTENT_COLUMNS), collections)
+    checked = checked_vectors(current_vectors(vectors, columns), collections)
     return (
         checked.where(F.col("reason").isNull())
         .drop("reason")

@@ -22,7 +22,7 @@ from kernelcluster.operators.linalg import (
     projector,
     truncated_svd_from_blocks,
 )
-from kernelcluster.operators.nystrom import fit_nystrom, nystrom_transform
+from kernelcluster.operators.nystrom import approximation_errors, fit_nystrom, nystrom_transform
 from kernelcluster.operators.sampling import bernoulli_landmarks, exact_landmarks, sample_fraction as _fraction
 from kernelcluster.plans.vector_store import usable_vectors
 from kernelcluster.sources.tables import read_table
@@ -168,6 +168,20 @@ def nystrom_landmark_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.createDataFrame(rows, "collection_id bigint, rank int, eigenvalue double")
 
 
+def nystrom_approximation_error(spark: SparkSession, tables_dir: str, sketch_sizes: tuple = (100, 200, 400),
+                                sigmas: tuple = (5.0, 10.0, 20.0), seed: int = DEFAULT_SEED) -> DataFrame:
+    """How much of each collection's kernel rows the kept landmark eigenvectors miss, per sketch size and width.
+
+    Use it to choose both: ``error`` is the Frobenius norm of what is missed
+    over all vectors, ``relative_error`` its share of the whole.
+    """
+    landmarks = landmark_rows(spark, tables_dir, max(sketch_sizes), seed)
+    errors = approximation_errors(usable_vectors(spark, tables_dir), landmarks, "collection_id", sketch_sizes,
+                                  tuple(map(_check_sigma, sigmas)))
+    return errors.select("collection_id", "sketch_size", "sigma", "landmarks", "error",
+                         (F.col("error") / F.col("norm")).alias("relative_error"))
+
+
 def nystrom_feature_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """|phi(x)|^2 per vector, the Nystrom approximation of kernel(x, x)."""
     return _per_vector(spark, tables_dir, "norm2", "norm2")
