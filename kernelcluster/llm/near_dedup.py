@@ -8,6 +8,12 @@ first values, two equal values are enough to be neighbours, while in a crowded
 region only sets that agree further down are. Candidates become links when their
 full shingle sets are similar enough, and links are followed to components.
 
+A set in a crowded region may have its only similar partner beyond the
+neighbours it meets. The Jaccard distance is a metric: if x is similar to y and y
+to z, x and z still share half of what both distances leave. So candidates above
+that lower bound join sets to families, and in a family with several components
+the sets outside the largest one meet the whole family, in blocks.
+
 Documents with equal shingle sets are one class from the start, so exact
 copies never form pairs. The sorted orders are dealt out by range on the whole
 signature, which splits regions that many documents share.
@@ -33,6 +39,9 @@ DEPTH = 8
 LEAST_DEPTH = 2
 # Each set meets so many of its successors in every order.
 REACH = 2
+# Sets and shingles in a block of a family, on average.
+BLOCK_SETS = 1000
+BLOCK_SHINGLES = 1_000_000
 # Stored shingles keep so many bytes of their hashes.
 HASH_BYTES = 5
 
@@ -85,19 +94,85 @@ def _neighbours(batches):
 
 
 def _similar(percent: int):
+    """Drop pairs that can't even have a common similar set; ``linked`` marks similar ones."""
     def confirm(batches):
         for batch in batches:
             pairs = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            keep = []
+            overlap = []
             for x, y in pairs:
                 x, y = unpack_hashes(x, HASH_BYTES), unpack_hashes(y, HASH_BYTES)
                 both = shared(x, y)
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                overlap.append((100 * both, len(x) + len(y) - both))
+            both, either = np.array(overlap, np.int64).reshape(-1, 2).T
+            out = batch.select(["a", "b"]).append_column("linked", pa.array(both >= percent * either))
+            yield out.filter(pa.array(both >= (2 * percent - 100) * either))
 
     return confirm
 
 
+def _links_between(percent: int):
+    """Groups that a similar pair of sets connects, for some loose sets and a block of their family."""
+    def compare(loose: pa.Table, block: pa.Table) -> pa.Table:
+        found = set()
+        if len(loose) and len(block):
+            sets = [unpack_hashes(x, HASH_BYTES) for x in block.column("shingles").to_pylist()]
+            sizes, group = np.array([len(x) for x in sets]), block.column("group").to_numpy()
+            hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(hashes)
+            hashes, owner = hashes[order], owner[order]
+            for own, x in zip(loose.column("group").to_pylist(), loose.column("shingles").to_pylist()):
+                x = unpack_hashes(x, HASH_BYTES)
+                first = np.searchsorted(hashes, x)
+                n = np.searchsorted(hashes, x, side="right") - first
+                at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+                both = np.bincount(owner[at], minlength=len(sets))
+                near = (100 * both >= percent * (len(x) + sizes - both)) & (group != own)
+                found.update((own, other) for other in np.unique(group[near]).tolist())
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
+def _blocks(sets: str, shingles: str):
+    return F.expr(f"1 + greatest({sets} div {BLOCK_SETS}, {shingles} div {BLOCK_SHINGLES})")
+
+
+def _groups(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components ``(node, component)`` of all similar sets, from confirmed candidates ``(a, b, linked)``."""
+    groups = connected_components(near.where("linked"))
+    families = connected_components(near).withColumnRenamed("component", "family")
+    placed = written(
+        families.join(groups, "node", "left").join(sets.select(F.col("id").alias("node"), "n_shingles"), "node").select(
+            "node", "family", F.coalesce("component", "node").alias("group"), "n_shingles"),
+        "near_dedup_families")
+    parts = placed.groupBy("family", "group").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("m"))
+    # Smaller families have no set beyond the reach of another.
+    open_ = parts.groupBy("family").agg(
+        F.sum("n").alias("n"), F.sum("m").alias("m"), F.count(F.lit(1)).alias("groups"),
+        F.max(F.struct("n", "m", "group")).alias("main")).where(f"groups > 1 and n > {REACH + 1}")
+    open_ = open_.select(
+        "family", F.col("main.group").alias("main"), _blocks("n", "m").alias("blocks"),
+        _blocks("(n - main.n)", "(m - main.m)").alias("loose_blocks"))
+    # A large family is spread over several keys.
+    salts = 16
+    spread = open_.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    rows = placed.drop("n_shingles").withColumn("salt", F.pmod(F.hash("node"), F.lit(salts))).join(spread, ["family", "salt"])
+    rows = written(rows.join(sets.select(F.col("id").alias("node"), "shingles"), "node"), "near_dedup_open")
+    key = ["family", "block", "loose_block"]
+
+    def dealt(own: str, n_own: str, other: str, n_other: str) -> DataFrame:
+        """Every set in its own block, once for each block of the other side."""
+        return rows.select(
+            "family", "group", "main", "shingles", F.pmod(F.xxhash64("node"), F.col(n_own)).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(n_other) - 1)).alias(other))
+
+    loose = dealt("loose_block", "loose_blocks", "block", "blocks").where("group != main").drop("main")
+    whole = dealt("block", "blocks", "loose_block", "loose_blocks").drop("main")
+    more = loose.groupBy(*key).cogroup(whole.groupBy(*key)).applyInArrow(_links_between(percent), "a long, b long")
+    return connected_components(groups.toDF("a", "b").union(more))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """Group texts whose sets of five-word shingles overlap by ``percent`` or more of their union.
 
@@ -130,9 +205,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         pairs.join(whole.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
         .join(whole.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
         .select("a", "b", "x", "y")
-        .mapInArrow(_similar(percent), "a long, b long")
+        .mapInArrow(_similar(percent), "a long, b long, linked boolean")
     )
-    groups = connected_components(links)
+    groups = _groups(written(links, "near_dedup_links"), sets, percent)
     return (
         members.join(groups.select(F.col("node").alias("class"), "component"), "class", "left")
         .select(

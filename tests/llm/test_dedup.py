@@ -67,6 +67,22 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_no_link_is_lost_in_a_crowded_family(spark):
+    rng = random.Random(3)
+    base = [f"word{i}" for i in range(200)]
+    texts = []
+    for _ in range(500):
+        copy = list(base)
+        for at in rng.sample(range(200), rng.randint(2, 9)):
+            copy[at] = f"new{rng.random()}"
+        texts.append(" ".join(copy))
+    expected = plain_groups(texts)
+    # Some copies stay alone, and some have very few similar ones.
+    assert len({g for _, g in expected.values()}) > 1
+    rows = near_duplicates(documents(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected
+
+
 def test_one_document_of_each_group_stays_unchanged(spark):
     texts = near_copies()
     docs = documents(spark, texts)
