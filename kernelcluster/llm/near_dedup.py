@@ -42,6 +42,8 @@ REACH = 2
 # Sets and shingles in a block of a family, on average.
 BLOCK_SETS = 1000
 BLOCK_SHINGLES = 1_000_000
+# Parts of a class of equal sets, and of a family.
+LEAVES = 32
 # Stored shingles keep so many bytes of their hashes.
 HASH_BYTES = 5
 
@@ -155,9 +157,8 @@ def _groups(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "family", F.col("main.group").alias("main"), _blocks("n", "m").alias("blocks"),
         _blocks("(n - main.n)", "(m - main.m)").alias("loose_blocks"))
     # A large family is spread over several keys.
-    salts = 16
-    spread = open_.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    rows = placed.drop("n_shingles").withColumn("salt", F.pmod(F.hash("node"), F.lit(salts))).join(spread, ["family", "salt"])
+    spread = open_.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(LEAVES - 1))))
+    rows = placed.drop("n_shingles").withColumn("salt", F.pmod(F.hash("node"), F.lit(LEAVES))).join(spread, ["family", "salt"])
     rows = written(rows.join(sets.select(F.col("id").alias("node"), "shingles"), "node"), "near_dedup_open")
     key = ["family", "block", "loose_block"]
 
@@ -187,9 +188,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     sets = written(source.mapInArrow(_sets, _SETS_SCHEMA), "near_dedup_sets")
     # Equal sets are one class, named by its smallest id.
     same = ["n_shingles", "set_a", "set_b"]
-    classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("class"))
+    # A class may hold a large part of all documents, so it is found, and told to its members, leaf by leaf.
+    dealt = sets.select("id", *same, F.pmod(F.hash("id"), F.lit(LEAVES)).alias("leaf"))
+    leaves = dealt.where("n_shingles > 0").groupBy("leaf", *same).agg(F.min("id").alias("least"))
+    classes = leaves.groupBy(*same).agg(F.min("least").alias("class"))
+    classes = leaves.drop("least").join(classes, same)
     members = written(
-        sets.select("id", *same).join(classes, same, "left").select(
+        dealt.join(classes, ["leaf", *same], "left").select(
             "id", "n_shingles", F.coalesce("class", "id").alias("class")),
         "near_dedup_members")
     single = members.where("id = class and n_shingles > 0").select("id").distinct()
