@@ -27,7 +27,7 @@ ARCHIVE_BYTES = 1 << 30
 _DATE = "2026-01-01T00:00:00Z"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CHUNKS = (
-    "page_id long, record_type string, refers_to long, chunk int, last boolean, payload_bytes long,"
+    "file string, record long, page_id long, record_type string, refers_to long, chunk int, last boolean, payload_bytes long,"
     " payload_digest string, data binary")
 
 
@@ -41,7 +41,9 @@ def classify_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     Of pages with equal payloads of at least ``least_bytes`` bytes the one
     with the largest ``page_id`` is a response and the others refer to it.
     Returns ``page_id, size, digest, refers_to``, a row for each page. A null
-    payload counts as empty. Rows that repeat the response's id are all responses.
+    payload counts as empty. Rows that repeat the response's id and payload are
+    all responses. A page without an id refers to a copy that has one, and is a
+    response if there is none.
     """
     body = F.coalesce("html", F.lit("")).cast("binary")
     rows = written(
@@ -54,19 +56,26 @@ def classify_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     best = local.groupBy("digest", "size").agg(F.max("top").alias("first"), F.collect_set("part").alias("parts"))
     best = best.select("digest", "size", "first", F.explode("parts").alias("part"))
     return rows.join(best, ["digest", "size", "part"], "left").select(
-        "page_id", "size", "digest", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+        "page_id", "size", "digest",
+        F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to"))
 
 
-def _record_id(page_id: int) -> str:
-    return f"<urn:page:{page_id}>"
+def _record_id(page_id: int | None, digest: str) -> str:
+    """Several payloads may have the same page id, or none, so the digest is part of the name."""
+    return f"<urn:page:{'none' if page_id is None else page_id}:{digest}>"
 
 
-def _header(page_id: int, url: str | None, refers_to: int | None, size: int, digest: str) -> bytes:
+def _page_id(record_id: str | None) -> int | None:
+    number = record_id.split(":")[2] if record_id else "none"
+    return None if number == "none" else int(number)
+
+
+def _header(page_id: int | None, url: str | None, refers_to: int | None, size: int, digest: str) -> bytes:
     revisit = refers_to is not None
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: {_record_id(page_id)}",
+        f"WARC-Record-ID: {_record_id(page_id, digest)}",
         f"WARC-Date: {_DATE}",
         f"WARC-Payload-Digest: sha1:{digest}",
         f"X-Payload-Length: {size}",
@@ -76,7 +85,7 @@ def _header(page_id: int, url: str | None, refers_to: int | None, size: int, dig
         # A header ends at the line, so white space in an address is escaped.
         lines.append("WARC-Target-URI: " + "".join(f"%{ord(c):02X}" if c.isspace() else c for c in url))
     if revisit:
-        lines += [f"WARC-Refers-To: {_record_id(refers_to)}", f"WARC-Profile: {_PROFILE}"]
+        lines += [f"WARC-Refers-To: {_record_id(refers_to, digest)}", f"WARC-Profile: {_PROFILE}"]
     return ("\r\n".join(lines) + "\r\n\r\n").encode()
 
 
@@ -90,8 +99,12 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> DataFra
     """
     store, folder = fs.FileSystem.from_uri(path)
     store.create_dir(folder, recursive=True)
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("html"))
-    chosen = classify_pages(pages, least_bytes).dropDuplicates(["page_id"])
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("html")).alias("page")
+    key = ["page_id", "size", "digest"]
+    chosen = classify_pages(pages, least_bytes).dropDuplicates(key).alias("chosen")
+    same = (
+        F.col("page.page_id").eqNullSafe(F.col("chosen.page_id"))
+        & (F.octet_length("html") == F.col("size")) & (F.unhex(F.sha1("html")) == F.col("digest")))
 
     def write(batches):
         store, folder = fs.FileSystem.from_uri(path)
@@ -121,7 +134,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> DataFra
             [pa.array([x[0] for x in done], pa.string()), pa.array([x[1] for x in done], pa.int64())],
             names=["file", "records"])
 
-    return written(rows.join(chosen, "page_id").mapInArrow(write, "file string, records long"), "warc_files")
+    return written(rows.join(chosen, same).select("page.*", "size", "digest", "refers_to").mapInArrow(write, "file string, records long"), "warc_files")
 
 
 def read_records(stream: io.BufferedIOBase):
@@ -152,7 +165,8 @@ def read_archives(archives: DataFrame, path: str, with_data: bool = True) -> Dat
 
     The last chunk of a response has the size and digest of its whole
     payload. A revisit has one empty chunk with the size and digest that its
-    header states.
+    header states. ``file`` and ``record``, its number there, tell records
+    apart that share a ``page_id``.
     """
     names = [c.split()[0] for c in _CHUNKS.split(", ")]
 
@@ -163,19 +177,18 @@ def read_archives(archives: DataFrame, path: str, with_data: bool = True) -> Dat
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-        types = [pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.string(), pa.binary()]
+        types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.string(), pa.binary()]
         for batch in batches:
             for file in batch.column(0).to_pylist():
-                rows, held = [], 0
+                rows, held, record = [], 0, 0
                 with io.BufferedReader(store.open_input_file(f"{folder}/{file}"), CHUNK_BYTES) as stream:
                     for headers, chunk, last, size, digest, data in read_records(stream):
-                        number = [
-                            int(headers[h].rstrip(">").rpartition(":")[2]) if h in headers else None
-                            for h in ("warc-record-id", "warc-refers-to")]
+                        number = [_page_id(headers.get(h)) for h in ("warc-record-id", "warc-refers-to")]
                         if headers["warc-type"] == "revisit":
                             size, digest = int(headers["x-payload-length"]), headers["warc-payload-digest"][5:]
-                        rows.append((number[0], headers["warc-type"], number[1], chunk, last, size, digest,
+                        rows.append((file, record, number[0], headers["warc-type"], number[1], chunk, last, size, digest,
                                      data if with_data else None))
+                        record += last
                         held += len(data)
                         if held >= 16 * CHUNK_BYTES or len(rows) >= 4096:
                             yield flush(rows)

@@ -63,6 +63,18 @@ def test_pages_come_back_from_archives(spark, tmp_path, least):
     assert all(len(c["data"]) <= warc.CHUNK_BYTES for c in chunks)
 
 
+def test_pages_that_share_an_id_or_have_none_keep_their_payloads(spark, tmp_path):
+    # Made-up pages: one id with three payloads, one of them twice, and pages without an id.
+    given = [(1, "short"), (1, "long " * 100_000), (1, "é"), (1, "é"), (2, "short"), (None, "short"), (None, "alone"), (None, None)]
+    pages = spark.createDataFrame([(i, None, html) for i, html in given], "page_id long, url string, html string")
+    records = {}
+    for c in warc.read_archives(warc.write_archives(pages, str(tmp_path)), str(tmp_path)).orderBy("chunk").collect():
+        page, refers_to, data = records.get((c["file"], c["record"]), (c["page_id"], c["refers_to"], b""))
+        records[c["file"], c["record"]] = page, refers_to, data + c["data"]
+    assert sorted(records.values(), key=str) == sorted(
+        [(i, 2, b"") if html == "short" and i != 2 else (i, None, (html or "").encode()) for i, html in given], key=str)
+
+
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(pages, str(tmp_path)), str(tmp_path)).count() == 0
