@@ -1,9 +1,9 @@
 """Web archives (WARC 1.1) of page tables, written and read as streams of chunks.
 
-A page becomes rows of a chunk table: record, chunk number, a bounded piece of
-the payload, and the SHA-1 digest of the payload so far. The writer appends
-chunks to an archive and the reader returns the same kind of rows, so neither
-builds a whole record in memory. Pages whose payload another page already has
+A page becomes rows of a chunk table: record, chunk number and a bounded piece
+of the payload. Only chunks are shuffled and sorted. The writer appends them to
+an archive and the reader returns the same kind of rows, with the SHA-1 digest
+of the payload so far, so neither builds a whole record in memory. Pages whose payload another page already has
 become revisit records, which name that page and carry no payload.
 """
 
@@ -35,29 +35,38 @@ def _digest(state) -> str:
     return base64.b32encode(state.digest()).decode()
 
 
-def classify_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Decide which pages are revisits.
+def split_pages(pages: DataFrame) -> DataFrame:
+    """The chunk rows of all payloads: ``row, chunk, page_id, url, size, digest, data``.
+
+    ``row`` tells pages apart; size and digest are those of the whole payload.
+    A null payload counts as empty and has one empty chunk.
+    """
+    body = F.coalesce("html", F.lit("")).cast("binary")
+    whole = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", body.alias("body"))
+    whole = whole.select(
+        "*", F.octet_length("body").cast("long").alias("size"), F.unhex(F.sha1("body")).alias("digest"))
+    chunks = whole.select("*", F.explode(F.expr(f"sequence(0, int(greatest(size - 1, 0) div {CHUNK_BYTES}))")).alias("chunk"))
+    data = F.expr(f"substring(body, chunk * {CHUNK_BYTES} + 1, {CHUNK_BYTES})").alias("data")
+    return written(chunks.select("row", "chunk", "page_id", "url", "size", "digest", data), "warc_chunks")
+
+
+def classify_pages(rows: DataFrame, least_bytes: int = 0) -> DataFrame:
+    """Decide which pages are revisits, from their ``row, page_id, size, digest``.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes the one
     with the largest ``page_id`` is a response and the others refer to it.
-    Returns ``page_id, size, digest, refers_to``, a row for each page. A null
-    payload counts as empty. Rows that repeat the response's id and payload are
-    all responses. A page without an id refers to a copy that has one, and is a
-    response if there is none.
+    Returns ``rows`` with ``refers_to``. Rows that repeat the response's id and
+    payload are all responses. A page without an id refers to a copy that has
+    one, and is a response if there is none.
     """
-    body = F.coalesce("html", F.lit("")).cast("binary")
-    rows = written(
-        pages.select("page_id", F.octet_length(body).cast("long").alias("size"), F.unhex(F.sha1(body)).alias("digest")),
-        "warc_digests")
     # Copies are cut to one row per part before they meet, on the way back each part has its own row to join.
     parts = 64
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(parts)))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)))
     local = rows.where(F.col("size") >= least_bytes).groupBy("digest", "size", "part").agg(F.max("page_id").alias("top"))
     best = local.groupBy("digest", "size").agg(F.max("top").alias("first"), F.collect_set("part").alias("parts"))
     best = best.select("digest", "size", "first", F.explode("parts").alias("part"))
-    return rows.join(best, ["digest", "size", "part"], "left").select(
-        "page_id", "size", "digest",
-        F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to"))
+    refers_to = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
+    return rows.join(best, ["digest", "size", "part"], "left").withColumn("refers_to", refers_to).drop("part", "first")
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
@@ -99,42 +108,46 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> DataFra
     """
     store, folder = fs.FileSystem.from_uri(path)
     store.create_dir(folder, recursive=True)
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("html")).alias("page")
-    key = ["page_id", "size", "digest"]
-    chosen = classify_pages(pages, least_bytes).dropDuplicates(key).alias("chosen")
-    same = (
-        F.col("page.page_id").eqNullSafe(F.col("chosen.page_id"))
-        & (F.octet_length("html") == F.col("size")) & (F.unhex(F.sha1("html")) == F.col("digest")))
+    chunks = split_pages(pages)
+    heads = classify_pages(chunks.where("chunk = 0").drop("chunk", "data"), least_bytes)
+    # What the header needs comes before the first chunk.
+    rows = heads.withColumn("chunk", F.lit(-1)).unionByName(chunks.select("row", "chunk", "data"), allowMissingColumns=True)
+    rows = rows.repartition("row").sortWithinPartitions("row", "chunk")
 
     def write(batches):
         store, folder = fs.FileSystem.from_uri(path)
-        out, name, records, done = None, "", 0, []
+        out, done, left = None, [], 0
         for batch in batches:
-            columns = [batch.column(i) for i in range(6)]
+            chunk, data, *head = batch.columns
             for i in range(len(batch)):
-                page_id, url, size, digest, refers_to = (c[i].as_py() for c in (columns[0], columns[1], *columns[3:]))
-                if out is None:
-                    name, records = f"{uuid.uuid4().hex}.warc", 0
-                    out = store.open_output_stream(f"{folder}/{name}")
-                out.write(_header(page_id, url, refers_to, size, base64.b32encode(digest).decode()))
-                if refers_to is None:
-                    payload = columns[2][i].as_buffer() or b""
-                    for at in range(0, size, CHUNK_BYTES):
-                        out.write(memoryview(payload)[at : at + CHUNK_BYTES])
-                out.write(b"\r\n\r\n")
-                records += 1
-                if out.tell() >= ARCHIVE_BYTES:
-                    out.close()
-                    done.append((name, records))
-                    out = None
+                if chunk[i].as_py() < 0:
+                    page_id, url, size, digest, refers_to = (c[i].as_py() for c in head)
+                    if out is not None and out.tell() >= ARCHIVE_BYTES:
+                        out.close()
+                        out = None
+                    if out is None:
+                        done.append([f"{uuid.uuid4().hex}.warc", 0])
+                        out = store.open_output_stream(f"{folder}/{done[-1][0]}")
+                    out.write(_header(page_id, url, refers_to, size, base64.b32encode(digest).decode()))
+                    done[-1][1] += 1
+                    left = size if refers_to is None else 0
+                elif left:
+                    piece = data[i].as_buffer()
+                    out.write(piece)
+                    left -= piece.size
+                else:
+                    # The payload of a revisit, or an empty one.
+                    continue
+                if not left:
+                    out.write(b"\r\n\r\n")
         if out is not None:
             out.close()
-            done.append((name, records))
         yield pa.RecordBatch.from_arrays(
             [pa.array([x[0] for x in done], pa.string()), pa.array([x[1] for x in done], pa.int64())],
             names=["file", "records"])
 
-    return written(rows.join(chosen, same).select("page.*", "size", "digest", "refers_to").mapInArrow(write, "file string, records long"), "warc_files")
+    rows = rows.select("chunk", "data", "page_id", "url", "size", "digest", "refers_to")
+    return written(rows.mapInArrow(write, "file string, records long"), "warc_files")
 
 
 def read_records(stream: io.BufferedIOBase):
@@ -177,7 +190,8 @@ def read_archives(archives: DataFrame, path: str, with_data: bool = True) -> Dat
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-        types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.string(), pa.binary()]
+        types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(),
+                 pa.string(), pa.binary()]
         for batch in batches:
             for file in batch.column(0).to_pylist():
                 rows, held, record = [], 0, 0

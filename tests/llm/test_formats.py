@@ -75,6 +75,14 @@ def test_pages_that_share_an_id_or_have_none_keep_their_payloads(spark, tmp_path
         [(i, 2, b"") if html == "short" and i != 2 else (i, None, (html or "").encode()) for i, html in given], key=str)
 
 
+def test_a_large_payload_is_written_from_bounded_chunks(spark):
+    html = "".join(f"{i:07d}é" for i in range(100_000))
+    pages = spark.createDataFrame([(1, None, html), (2, None, None)], "page_id long, url string, html string")
+    chunks = warc.split_pages(pages).orderBy("page_id", "chunk").collect()
+    assert [len(c["data"]) for c in chunks] == [warc.CHUNK_BYTES] * 3 + [900_000 - 3 * warc.CHUNK_BYTES, 0]
+    assert b"".join(c["data"] for c in chunks) == html.encode()
+
+
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(pages, str(tmp_path)), str(tmp_path)).count() == 0
