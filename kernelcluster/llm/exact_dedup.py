@@ -11,7 +11,7 @@ more than ``leaves`` rows, on the way up or down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kernelcluster.llm.storage import written
@@ -19,18 +19,25 @@ from kernelcluster.llm.words import SPACES
 from kernelcluster.sources.tables import read_table
 
 _TEXT_KEY = ["digest", "n_left"]
+_KEPT = "row = -best.minus_row"
 
 
-def text_digests(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: its length in code points and the SHA-256 of its text without white space."""
+def _measures(text: str) -> tuple[Column, Column, Column]:
+    """The length of a text in code points, and the bytes and the SHA-256 of what is left without white space."""
     whole = F.coalesce(F.col(text), F.lit(""))
     bare = F.translate(whole, SPACES, "")
+    return F.char_length(whole).cast("long"), F.octet_length(bare).cast("long"), F.unhex(F.sha2(bare.cast("binary"), 256))
+
+
+def text_digests(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row: its length in code points and the SHA-256 of its text without white space."""
+    n_chars, n_left, digest = _measures(text)
     return docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(key).alias("id"),
-        F.char_length(whole).cast("long").alias("n_chars"),
-        F.octet_length(bare).cast("long").alias("n_left"),
-        F.unhex(F.sha2(bare.cast("binary"), 256)).alias("digest"),
+        n_chars.alias("n_chars"),
+        n_left.alias("n_left"),
+        digest.alias("digest"),
     )
 
 
@@ -46,6 +53,18 @@ def exact_duplicates(
     text exactly one is kept. A row without a key stays only if no copy has
     one. Other columns of ``docs`` are ignored.
     """
+    settled = _settled(docs, key, text, fan_in, rounds)
+    return settled.select(
+        F.col("id").alias(key),
+        (-F.col("best.minus_id")).alias("keep_id"),
+        F.col("size").alias("group_size"),
+        F.expr(_KEPT).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
+
+
+def _settled(docs: DataFrame, key: str = "doc_id", text: str = "text", fan_in: int = 8, rounds: int = 2) -> DataFrame:
+    """The digests of all rows, each with the best row and the size of its group."""
     rows = written(text_digests(docs, key, text), "exact_dedup").withColumn(
         "node", F.pmod(F.xxhash64("row"), F.lit(fan_in**rounds)))
     best = F.struct("n_chars", (-F.col("id")).alias("minus_id"), (-F.col("row")).alias("minus_row"))
@@ -61,13 +80,7 @@ def exact_duplicates(
         settled = below.join(settled, ["node", *_TEXT_KEY])
         if run is not rows:
             settled = settled.drop("node").withColumnRenamed("child", "node")
-    return settled.select(
-        F.col("id").alias(key),
-        (-F.col("best.minus_id")).alias("keep_id"),
-        F.col("size").alias("group_size"),
-        (F.col("row") == -F.col("best.minus_row")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
-    )
+    return settled
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -76,8 +89,16 @@ def keep_documents(docs: DataFrame, kept: DataFrame, key: str = "doc_id") -> Dat
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for every distinct text; rows without a ``doc_id`` are left out."""
-    return keep_documents(docs, exact_duplicates(docs).where("kept"))
+    """``docs`` with one row for every distinct text; rows without a ``doc_id`` are left out.
+
+    Different texts under one ``doc_id`` all stay.
+    """
+    n_chars, _, digest = _measures("text")
+    kept = _settled(docs).where(_KEPT).select(
+        F.col("id").alias("doc_id"), F.col("n_chars").alias("_n_chars"), F.col("digest").alias("_digest"))
+    same = ["doc_id", "_n_chars", "_digest"]
+    rows = docs.withColumns({"_n_chars": n_chars, "_digest": digest})
+    return rows.join(kept, same, "left_semi").dropDuplicates(same).select(docs.columns)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from texts import documents, invented_texts, odd_texts, words
 
 from kernelcluster.llm.components import connected_components
@@ -32,6 +33,12 @@ def test_one_of_several_equal_rows_stays(spark):
     assert [r["doc_id"] for r in drop_exact_duplicates(docs).collect()] == [0]
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    texts = ["first text", "second text", "second  text", "third", "first text"]
+    docs = documents(spark, texts).withColumn("doc_id", F.lit(5).cast("long"))
+    assert sorted(r["text"] for r in drop_exact_duplicates(docs).collect()) == ["first text", "second  text", "third"]
+
+
 def near_copies():
     rng = random.Random(1)
     base = invented_texts(12, seed=5, longest=200)
