@@ -109,15 +109,17 @@ def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
     Uses ``|x|^2 + |c|^2 - 2 x.c`` after subtracting the centres' mean from
     both sides (distances do not change, cancellation shrinks), clamped at 0.
-    Identical centres are scored once, so they tie exactly.
+    Identical centres are scored once, so they tie exactly. A centre that is
+    not finite is infinitely far away.
     """
     uniq, inverse = np.unique(centres, axis=0, return_inverse=True)
-    finite = uniq[np.isfinite(uniq).all(axis=1)]
-    mu = finite.mean(axis=0) if len(finite) else 0.0
+    finite = np.isfinite(uniq).all(axis=1)
+    mu = uniq[finite].mean(axis=0) if finite.any() else 0.0
     xc = x - mu
-    cc = uniq - mu
+    cc = np.where(finite[:, None], uniq - mu, 0.0)
     d2 = (xc * xc).sum(axis=1)[:, None] + (cc * cc).sum(axis=1)[None, :] - 2.0 * (xc @ cc.T)
     np.maximum(d2, 0.0, out=d2)
+    d2[:, ~finite] = np.inf
     return d2[:, inverse.reshape(-1)]
 
 

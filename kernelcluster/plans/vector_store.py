@@ -206,7 +206,7 @@ def duplicate_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collection_feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per collection and feature: non-zero count, mean and population variance (absent = 0).
 
-    Entries are exploded and summed with partial aggregation, so each map task
+    Entries are exploded and aggregated partially first, so each map task
     forwards at most one row per (collection, feature). Features never seen
     are filled in from the declared width.
     """
@@ -216,20 +216,22 @@ def collection_feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                              F.col("values").alias("x"))))
     sums = entries.groupBy("collection_id", "feature").agg(
         F.sum((F.col("x") != 0).cast("long")).alias("nonzeros"),
-        F.sum("x").alias("s1"),
-        F.sum(F.col("x") * F.col("x")).alias("s2"),
+        F.count("x").alias("stored"),
+        F.avg("x").alias("stored_mean"),
+        F.var_pop("x").alias("stored_variance"),
     )
     grid = n.select("collection_id", "n", F.explode(F.sequence(F.lit(1), "num_features")).alias("feature"))
     out = grid.join(sums, ["collection_id", "feature"], "left")
-    s1 = F.coalesce("s1", F.lit(0.0))
-    s2 = F.coalesce("s2", F.lit(0.0))
-    mean = s1 / F.col("n")
+    # The absent entries are a second group with mean 0 and no variance.
+    share = F.coalesce("stored", F.lit(0)) / F.col("n")
+    stored_mean = F.coalesce("stored_mean", F.lit(0.0))
+    variance = share * (F.coalesce("stored_variance", F.lit(0.0)) + (1 - share) * stored_mean * stored_mean)
     return out.select(
         "collection_id",
         F.col("feature").cast("int").alias("feature"),
         F.coalesce("nonzeros", F.lit(0).cast("long")).alias("nonzeros"),
-        mean.alias("mean"),
-        F.greatest(s2 / F.col("n") - mean * mean, F.lit(0.0)).alias("variance"),
+        (share * stored_mean).alias("mean"),
+        variance.alias("variance"),
     )
 
 
