@@ -62,14 +62,19 @@ def gaussian_kernel_rows(x: np.ndarray, g: NystromGroup) -> np.ndarray:
     return np.exp(-d2 / (2.0 * g.sigma * g.sigma))
 
 
-def fit_group(landmarks: np.ndarray, sigma: float) -> NystromGroup:
-    """Factor the landmark kernel matrix of one group."""
-    z = np.asarray(landmarks, dtype=np.float64)
+def kernel_group(landmarks: np.ndarray, sigma: float) -> NystromGroup:
+    """What kernel rows need, without a factor."""
+    z = np.ascontiguousarray(landmarks, dtype=np.float64)
     m = z.shape[0]
     center = z.mean(axis=0)
     zc = z - center
-    sq = (zc * zc).sum(axis=1)
-    g = NystromGroup(sigma, z, center, sq, np.zeros(0), np.zeros((m, 0)), np.zeros((m, 0)))
+    return NystromGroup(sigma, z, center, (zc * zc).sum(axis=1), np.zeros(0), np.zeros((m, 0)), np.zeros((m, 0)))
+
+
+def fit_group(landmarks: np.ndarray, sigma: float) -> NystromGroup:
+    """Factor the landmark kernel matrix of one group."""
+    g = kernel_group(landmarks, sigma)
+    z, m = g.landmarks, len(g.landmarks)
     w = gaussian_kernel_rows(z, g)
     w = (w + w.T) / 2.0
     np.fill_diagonal(w, 1.0)
