@@ -3,16 +3,20 @@
 A page becomes rows of a chunk table: record, chunk number and a bounded piece
 of the payload. Only chunks are shuffled and sorted. The writer appends them to
 an archive and the reader returns the same kind of rows, with the SHA-1 digest
-of the payload so far, so neither builds a whole record in memory. Pages whose payload another page already has
+of the payload so far, so neither builds a whole record in memory. Every record
+is compressed on its own, as readers of web archives expect, so that one can be
+fetched by its place in the file. Pages whose payload another page already has
 become revisit records, which name that page and carry no payload.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import uuid
+import zlib
 
 import pyarrow as pa
 from pyarrow import fs
@@ -116,7 +120,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> DataFra
 
     def write(batches):
         store, folder = fs.FileSystem.from_uri(path)
-        out, done, left = None, [], 0
+        out, done, left, pack = None, [], 0, None
         for batch in batches:
             chunk, data, *head = batch.columns
             for i in range(len(batch)):
@@ -126,20 +130,21 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> DataFra
                         out.close()
                         out = None
                     if out is None:
-                        done.append([f"{uuid.uuid4().hex}.warc", 0])
+                        done.append([f"{uuid.uuid4().hex}.warc.gz", 0])
                         out = store.open_output_stream(f"{folder}/{done[-1][0]}")
-                    out.write(_header(page_id, url, refers_to, size, base64.b32encode(digest).decode()))
+                    pack = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=31)
+                    out.write(pack.compress(_header(page_id, url, refers_to, size, base64.b32encode(digest).decode())))
                     done[-1][1] += 1
                     left = size if refers_to is None else 0
                 elif left:
                     piece = data[i].as_buffer()
-                    out.write(piece)
+                    out.write(pack.compress(piece))
                     left -= piece.size
                 else:
                     # The payload of a revisit, or an empty one.
                     continue
                 if not left:
-                    out.write(b"\r\n\r\n")
+                    out.write(pack.compress(b"\r\n\r\n") + pack.flush())
         if out is not None:
             out.close()
         yield pa.RecordBatch.from_arrays(
@@ -151,7 +156,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> DataFra
 
 
 def read_records(stream: io.BufferedIOBase):
-    """Chunk rows of one archive: ``(headers, chunk number, last, bytes so far, digest so far, data)``."""
+    """Chunk rows of one unpacked archive: ``(headers, chunk number, last, bytes so far, digest so far, data)``."""
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             raise ValueError(f"not the start of a record: {line[:40]!r}")
@@ -195,7 +200,7 @@ def read_archives(archives: DataFrame, path: str, with_data: bool = True) -> Dat
         for batch in batches:
             for file in batch.column(0).to_pylist():
                 rows, held, record = [], 0, 0
-                with io.BufferedReader(store.open_input_file(f"{folder}/{file}"), CHUNK_BYTES) as stream:
+                with store.open_input_file(f"{folder}/{file}") as packed, io.BufferedReader(gzip.GzipFile(fileobj=packed), CHUNK_BYTES) as stream:
                     for headers, chunk, last, size, digest, data in read_records(stream):
                         number = [_page_id(headers.get(h)) for h in ("warc-record-id", "warc-refers-to")]
                         if headers["warc-type"] == "revisit":

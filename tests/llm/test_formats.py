@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import zlib
 
 import pytest
 
@@ -63,6 +64,19 @@ def test_pages_come_back_from_archives(spark, tmp_path, least):
     assert all(len(c["data"]) <= warc.CHUNK_BYTES for c in chunks)
 
 
+def test_every_record_is_compressed_on_its_own(spark, tmp_path):
+    pages = spark.createDataFrame([(i, None, html) for i, html in PAGES.items()], "page_id long, url string, html string")
+    seen = 0
+    for file, records in warc.write_archives(pages, str(tmp_path)).collect():
+        rest = (tmp_path / file).read_bytes()
+        for _ in range(records):
+            unpack = zlib.decompressobj(wbits=31)
+            assert unpack.decompress(rest).startswith(b"WARC/1.1\r\n") and unpack.eof
+            rest, seen = unpack.unused_data, seen + 1
+        assert not rest
+    assert seen == len(PAGES)
+
+
 def test_pages_that_share_an_id_or_have_none_keep_their_payloads(spark, tmp_path):
     # Made-up pages: one id with three payloads, one of them twice, and pages without an id.
     given = [(1, "short"), (1, "long " * 100_000), (1, "é"), (1, "é"), (2, "short"), (None, "short"), (None, "alone"), (None, None)]
