@@ -28,6 +28,8 @@ END_OF_DOCUMENT = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 128 << 10
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# Large slices look up fewer words twice.
+_SLICE_BYTES = 16 << 20
 _KNOWN_WORDS = 600_000
 _JOINED_WORDS = 1000
 _MARK = "\x01"
@@ -132,7 +134,7 @@ def write_tokens(
     def encode(batches):
         encoder = _encoder(tokenizer)
         for whole in batches:
-            for batch in slices(whole):
+            for batch in slices(whole, most=_SLICE_BYTES):
                 ids = encoder.encode(batch.column(1), end)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pc.list_value_length(ids).cast(pa.int64()), ids], names=["doc_id", "n_tokens", "tokens"])
