@@ -131,7 +131,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> DataFra
                         out = None
                     if out is None:
                         done.append([f"{uuid.uuid4().hex}.warc.gz", 0])
-                        out = store.open_output_stream(f"{folder}/{done[-1][0]}")
+                        out = store.open_output_stream(f"{folder}/{done[-1][0]}", compression=None)
                     pack = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=31)
                     out.write(pack.compress(_header(page_id, url, refers_to, size, base64.b32encode(digest).decode())))
                     done[-1][1] += 1
