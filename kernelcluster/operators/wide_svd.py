@@ -9,6 +9,10 @@ of its own features back. Features that only one block has never leave it.
 A few such products of random vectors span a block Krylov space, in which the
 largest singular values are close to the true ones. All else is arithmetic on
 matrices of a hundred or so rows.
+
+Most words are rare, and say little about directions that many rows share. So
+the search exchanges sums of common features only, and a last product takes in
+all of them. On prose that costs less than a thousandth of a singular value.
 """
 
 from __future__ import annotations
@@ -27,12 +31,13 @@ from kernelcluster.sources.tables import cut_lineage
 
 # Entries of the sparse matrix per block.
 BLOCK_ENTRIES = 1 << 21
-# Products with X X^T, and random vectors beyond the wanted number. On word counts of prose, five products
-# leave the twentieth singular value within a thousandth.
+# Products in the search, and random vectors beyond the wanted number.
 PRODUCTS = 5
 SPARE = 8
 # Squared lengths below this share of the largest are rounding errors.
 TOLERANCE = 1e-11
+# The search begins with the features that at least one row in so many has.
+COMMON = 1000
 
 
 class Directions(NamedTuple):
@@ -58,10 +63,12 @@ def _pack(batches: list, unit: bool, number: int) -> pa.RecordBatch:
     rows, cols = cells // width, cells % width
     if unit:
         values = values / np.sqrt(np.bincount(rows, weights=values * values, minlength=1))[rows]
+    lengths = np.bincount(rows, weights=values * values, minlength=1)
     return pa.RecordBatch.from_arrays(
         [pa.array([number]), _one(table["id"].combine_chunks()), _one(named.dictionary), _one(pa.array(rows, pa.int32())),
-         _one(pa.array(cols, pa.int32())), _one(pa.array(values))],
-        names=["block", "ids", "features", "rows", "cols", "entries"])
+         _one(pa.array(cols, pa.int32())), _one(pa.array(values, pa.float64())), _one(pa.array(np.bincount(cols, minlength=len(named.dictionary)))),
+         pa.array([float(lengths.max())])],
+        names=["block", "ids", "features", "rows", "cols", "entries", "held", "longest"])
 
 
 def _one(values: pa.Array) -> pa.Array:
@@ -94,7 +101,9 @@ class _Block:
             return pc.list_flatten(table[name].combine_chunks()).to_numpy(zero_copy_only=False)
 
         self.number = table["block"][0].as_py()
-        self.rows, self.cols, self.entries, self.shared = map(numbers, ("rows", "cols", "entries", "shared"))
+        self.rows, self.cols, self.entries = map(numbers, ("rows", "cols", "entries"))
+        # Features that other blocks have too, and how many rows have each.
+        self.shared, self.held = map(numbers, ("shared", "shared_held"))
         self.ids, self.features = (pc.list_flatten(table[c].combine_chunks()) for c in ("ids", "features"))
 
     def times(self, w: np.ndarray) -> np.ndarray:
@@ -111,16 +120,30 @@ class _Block:
             out[:, j] = np.bincount(to, weights=self.entries * x[of, j], minlength=size)
         return out
 
-    def report(self, history: np.ndarray, last: int) -> pa.Table:
-        """One row with the products so far, and one with the block's part of the next one for every shared feature."""
-        part = self.back(history[:, -last:])[self.shared]
-        m = len(part)
+    def common(self, least: float) -> np.ndarray:
+        return self.shared[self.held >= least]
+
+    def report(self, vectors: np.ndarray, places: np.ndarray, sums: np.ndarray) -> pa.Table:
+        """One row with the block's part of some vectors and of their Gram matrix, and one with the ``sums`` of each feature in ``places``."""
+        m = len(places)
         return pa.table({
             "block": pa.array([self.number] * (m + 1), pa.int64()),
-            "history": pa.concat_arrays([_one(pa.array(history.reshape(-1))), pa.nulls(m, pa.list_(pa.float64()))]),
-            "gram": pa.concat_arrays([_one(pa.array((history.T @ history).reshape(-1))), pa.nulls(m, pa.list_(pa.float64()))]),
-            "feature": pa.concat_arrays([pa.nulls(1, self.features.type), self.features.take(pa.array(self.shared))]),
-            **{f"c{j}": pa.array(np.r_[0.0, part[:, j]]) for j in range(last)}})
+            "vectors": pa.concat_arrays([_one(pa.array(vectors.reshape(-1))), pa.nulls(m, pa.list_(pa.float64()))]),
+            "gram": pa.concat_arrays([_one(pa.array((vectors.T @ vectors).reshape(-1))), pa.nulls(m, pa.list_(pa.float64()))]),
+            "feature": pa.concat_arrays([pa.nulls(1, self.features.type), self.features.take(pa.array(places))]),
+            **{c: pa.array(np.r_[0.0, sums[places, j]]) for j, c in enumerate(_columns(sums.shape[1]))}})
+
+
+def _vectors(told: pa.Table, rows: int) -> np.ndarray:
+    told = told.filter(pc.is_valid(told["vectors"]))
+    return pc.list_flatten(told["vectors"].combine_chunks()).to_numpy().reshape(rows, -1)
+
+
+def _put(w: np.ndarray, told: pa.Table, scale: np.ndarray) -> np.ndarray:
+    """Replace the block's own sums by those of all blocks, where there are any."""
+    told = told.filter(pc.is_valid(told["place"]))
+    w[told["place"].to_numpy()] = np.stack([told[c].to_numpy() for c in _columns(len(scale))], axis=1) @ scale
+    return w
 
 
 def _columns(n: int) -> list:
@@ -143,96 +166,161 @@ def _inverse_root(gram: np.ndarray) -> np.ndarray:
     return q[:, keep] / np.sqrt(lam[keep])
 
 
-def top_directions(rows: DataFrame, rank: int = 20, unit: bool = False, products: int = PRODUCTS) -> Directions:
-    """The top ``rank`` right singular vectors of sparse ``rows``, not centred, and each row's products with them.
-
-    ``rows`` has ``id``, ``features`` (an array of numbers or strings that name
-    the row's features) and optionally ``values`` (an equally long array; 1
-    without it). Values of a feature named twice in a row add up. ``unit``
-    scales every row to length 1. A row of zeros has zero coordinates, and
-    there are fewer directions if the rows span no more. Rows with the same
-    ``id`` stay rows of their own.
+class _Exchange:
+    """Blocks of rows, and the features they share."""
+
+    def __init__(self, rows: DataFrame, unit: bool):
+        kinds = dict(rows.dtypes)
+        self.id_kind, self.kind = kinds["id"], kinds["features"][6:-1]
+        given = rows.select(*(c for c in ("id", "features", "values") if c in kinds)).where("features is not null")
+        packed = cut_lineage(given.mapInArrow(_packer(unit), (
+            f"block long, ids array<{self.id_kind}>, features array<{self.kind}>, rows array<int>, cols array<int>, "
+            "entries array<double>, held array<long>, longest double")))
+        self.rows, self.longest = packed.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0)), F.coalesce(F.max("longest"), F.lit(0.0))).first()
+        named = packed.select("block", F.posexplode(F.arrays_zip("features", "held")).alias("place", "of"))
+        named = named.groupBy(F.col("of.features").alias("feature")).agg(
+            F.collect_list(F.struct("block", "place")).alias("at"), F.sum("of.held").alias("held"))
+        self.shared = cut_lineage(named.where("size(at) > 1"))
+        places = self.shared.select(F.inline("at"), "held").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "held"))).alias("s"))
+        nothing = F.expr("cast(array() as array<struct<place:int,held:long>>)")
+        blocks = packed.drop("held", "longest").join(places, "block", "left").withColumn("s", F.coalesce("s", nothing))
+        blocks = blocks.select("*", F.col("s.place").alias("shared"), F.col("s.held").alias("shared_held")).drop("s")
+        # Dealt out once: each product then moves sums only, not the rows.
+        self.blocks = cut_lineage(blocks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block"))
+
+    def schema(self, columns: int) -> str:
+        return f"block long, vectors array<double>, gram array<double>, feature {self.kind}" + "".join(f", {c} double" for c in _columns(columns))
+
+    def start(self, work, columns: int) -> DataFrame:
+        return cut_lineage(self.blocks.groupBy("block").applyInArrow(work, self.schema(columns)))
+
+    def step(self, work, columns: int, vectors: DataFrame, sums: DataFrame | None = None) -> DataFrame:
+        """``work(block, what it is told)``: its part of the vectors, and the sums of its features over all blocks."""
+        told = vectors.where("vectors is not null").select("block", "vectors")
+        if sums is not None:
+            told = sums.join(self.shared, "feature").select(F.inline("at"), *(c for c in sums.columns if c != "feature")).unionByName(
+                told, allowMissingColumns=True)
+        return cut_lineage(self.blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(work, self.schema(columns)))
+
+
+def _summed(steps: DataFrame, columns: int) -> DataFrame:
+    return steps.where("feature is not null").groupBy("feature").agg(*(F.sum(c).alias(c) for c in _columns(columns)))
+
+
+def _search(data: _Exchange, wide: int, products: int, least: float):
+    """Krylov vectors of X X^T, where features in fewer than ``least`` rows count within a block only.
+
+    Returns the steps, the matrices that make the vectors K and X X^T K from
+    what the last step holds, and its Gram matrix.
     """
-    spark = rows.sparkSession
-    wide, kinds = rank + SPARE, {c: t for c, t in rows.dtypes}
-    kind, id_kind = kinds["features"], kinds["id"]
-    given = rows.select(*(c for c in ("id", "features", "values") if c in kinds)).where("features is not null")
-    packed = cut_lineage(given.mapInArrow(_packer(unit), (
-        f"block long, ids array<{id_kind}>, features {kind}, rows array<int>, cols array<int>, entries array<double>")))
-    named = packed.select("block", F.posexplode("features").alias("place", "feature"))
-    shared = cut_lineage(named.groupBy("feature").agg(F.collect_list(F.struct("block", "place")).alias("at")).where("size(at) > 1"))
-    places = shared.select(F.inline("at")).groupBy("block").agg(F.sort_array(F.collect_list("place")).alias("shared"))
-    # Dealt out once: each product then moves sums only, not the rows.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = packed.join(places, "block", "left").withColumn("shared", F.coalesce("shared", F.expr("cast(array() as array<int>)")))
-    blocks = cut_lineage(blocks.repartition(parts, "block"))
-
-    def schema(n):
-        return f"block long, history array<double>, gram array<double>, feature {kind[6:-1]}, " + ", ".join(f"{c} double" for c in _columns(n))
-
     def start(table: pa.Table) -> pa.Table:
         block = _Block(table)
         # Every feature has the same random signs in all blocks.
         bits = pd.util.hash_array(block.features.to_numpy(zero_copy_only=False), categorize=False)
         signs = ((bits[:, None] >> np.arange(wide, dtype=np.uint64)) & np.uint64(1)) * 2.0 - 1.0
-        return block.report(block.times(signs), wide)
+        y = block.times(signs)
+        return block.report(y, block.common(least), block.back(y))
 
-    def product(scale: np.ndarray, first: int, last: int):
-        def work(table: pa.Table, sums: pa.Table) -> pa.Table:
+    def product(scale: np.ndarray, first: int):
+        def work(table: pa.Table, told: pa.Table) -> pa.Table:
             block = _Block(table)
-            told = sums.filter(pc.is_valid(sums["history"]))
-            history = pc.list_flatten(told["history"].combine_chunks()).to_numpy().reshape(len(block.ids), -1)
-            w = block.back(history[:, first:] @ scale)
-            sums = sums.filter(pc.is_valid(sums["place"]))
-            w[sums["place"].to_numpy()] = np.stack([sums[c].to_numpy() for c in _columns(len(scale))], axis=1) @ scale
-            return block.report(np.concatenate([history, block.times(w)], axis=1), last)
+            before = _vectors(told, len(block.ids))
+            y = block.times(_put(block.back(before[:, first:] @ scale), told, scale))
+            return block.report(np.concatenate([before, y], axis=1), block.common(least), block.back(y))
 
         return work
 
-    steps = cut_lineage(blocks.groupBy("block").applyInArrow(start, schema(wide)))
+    steps = data.start(start, wide)
     edges, scales = [0, wide], []
     for _ in range(products):
         gram, first = _total(steps, edges[-1]), edges[-2]
         scale = _inverse_root(gram[first:, first:])
         if not scale.size:
             break
-        columns = _columns(len(scale))
-        sums = steps.where("feature is not null").groupBy("feature").agg(*(F.sum(c).alias(c) for c in columns))
-        told = sums.join(shared, "feature").select(F.inline("at"), *columns)
-        told = told.unionByName(steps.where("history is not null").select("block", "history"), allowMissingColumns=True)
-        steps = cut_lineage(blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
-            product(scale, first, scale.shape[1]), schema(scale.shape[1])))
+        steps = data.step(product(scale, first), scale.shape[1], steps, _summed(steps, len(scale)))
         scales.append(scale)
         edges.append(edges[-1] + scale.shape[1])
-
-    # With K the scaled vectors and N = X X^T K, directions are v = X^T K c; v'v = c'K'N c and |X v| = |N c|.
     before, after = np.zeros((edges[-1], edges[-1] - wide)), np.eye(edges[-1])[:, wide:]
     for scale, a, b, c in zip(scales, edges, edges[1:], edges[2:]):
         before[a:b, b - wide : c - wide] = scale
-    gram = _total(steps, edges[-1])
-    free = _inverse_root(before.T @ gram @ after) if scales else np.zeros((0, 0))
-    lam, q = np.linalg.eigh(free.T @ (after.T @ gram @ after) @ free)
-    order = [j for j in np.argsort(-lam)[:rank] if lam[j] > TOLERANCE * lam.max()]
-    chosen = free @ q[:, order]
-    inner, outer, found = before @ chosen, after @ chosen, len(order)
-
-    def finish(table: pa.Table, told: pa.Table) -> pa.Table:
+    return steps, before, after, _total(steps, edges[-1])
+
+
+def _largest(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    lam, q = np.linalg.eigh((matrix + matrix.T) / 2)
+    order = [j for j in np.argsort(-lam)[:count] if lam[j] > TOLERANCE * lam.max()]
+    return lam[order], q[:, order]
+
+
+def top_directions(rows: DataFrame, rank: int = 20, unit: bool = False, products: int = PRODUCTS) -> Directions:
+    """The top ``rank`` right singular vectors of sparse ``rows``, not centred, and each row's products with them.
+
+    ``rows`` has ``id``, ``features`` (an array of numbers or strings that name
+    the row's features) and optionally ``values`` (an equally long array; 1
+    without it). Values of a feature named twice in a row add up. ``unit``
+    scales every row to length 1. A row of zeros has zero coordinates, and
+    there are fewer directions if the rows span no more. Rows with the same
+    ``id`` stay rows of their own.
+    """
+    data = _Exchange(rows, unit)
+    least = data.rows / COMMON
+    while True:
+        steps, before, after, gram = _search(data, rank + SPARE, products, least)
+        free = _inverse_root(before.T @ gram @ before)
+        squares, q = _largest(free.T @ (before.T @ gram @ after) @ free, rank + 2)
+        # As many rows of this length at least make up the weakest direction, so their features are in as many rows.
+        enough = squares[rank - 1] / data.longest if len(squares) >= rank else 0.0
+        if least <= max(enough, 1.0):
+            break
+        least = enough / 2
+    found, width = before @ free @ q, q.shape[1]
+    if not width:
+        nothing = F.expr("cast(array() as array<double>)")
+        return Directions(data.shared.select("feature", nothing.alias("weights")).limit(0),
+                          data.blocks.select(F.explode("ids").alias("id"), nothing.alias("coords")), squares)
+
+    def ask(table: pa.Table, told: pa.Table) -> pa.Table:
         block = _Block(table)
-        history = pc.list_flatten(told["history"].combine_chunks()).to_numpy().reshape(len(block.ids), -1)
-        n, m, weights = len(block.ids), len(block.features), block.back(history @ inner)
-        coords = pa.array(list(history @ outer) if found else [[]] * n, pa.list_(pa.float64()))
-        return pa.table({
-            "id": pa.concat_arrays([block.ids, pa.nulls(m, block.ids.type)]),
-            "coords": pa.concat_arrays([coords, pa.nulls(m, coords.type)]),
-            "feature": pa.concat_arrays([pa.nulls(n, block.features.type), block.features]),
-            **{f"c{j}": pa.array(np.r_[np.zeros(n), weights[:, j]]) for j in range(found)}})
-
-    told = steps.where("history is not null").select("block", "history")
-    result = cut_lineage(blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(finish, (
-        f"id {id_kind}, coords array<double>, feature {kind[6:-1]}" + "".join(f", {c} double" for c in _columns(found)))))
-    weights = result.where("feature is not null").groupBy("feature").agg(
-        F.array(*(F.sum(c) for c in _columns(found))).cast("array<double>").alias("weights"))
-    return Directions(weights, result.where("coords is not null").select("id", "coords"), np.sqrt(lam[order]))
+        u = _vectors(told, len(block.ids)) @ found
+        return block.report(u, block.shared, block.back(u))
+
+    def answer(table: pa.Table, told: pa.Table) -> pa.Table:
+        block = _Block(table)
+        u = _vectors(told, len(block.ids))
+        w = _put(block.back(u), told, np.eye(width))
+        alone = np.setdiff1d(np.arange(len(w)), block.shared)
+        return block.report(np.concatenate([u, block.times(w)], axis=1), alone, w)
+
+    asked = data.step(ask, width, steps)
+    sums = cut_lineage(_summed(asked, width))
+    answered = data.step(answer, width, asked, sums)
+    # With N = X X^T U, directions are v = X^T U c; v'v = c'U'N c and |X v| = |N c|.
+    gram = _total(answered, 2 * width)
+    free = _inverse_root((gram[:width, width:] + gram[width:, :width]) / 2)
+    squares, q = _largest(free.T @ gram[width:, width:] @ free, rank)
+    turn = free @ q
+
+    def turned(batches):
+        for batch in batches:
+            w = np.stack([batch[c].to_numpy() for c in _columns(width)], axis=1) @ turn
+            yield pa.RecordBatch.from_arrays([batch["feature"], _rows(w)], names=["feature", "weights"])
+
+    def placed(table: pa.Table, told: pa.Table) -> pa.Table:
+        ids = pc.list_flatten(table["ids"].combine_chunks())
+        return pa.table({"id": ids, "coords": _rows(_vectors(told, len(ids))[:, width:] @ turn)})
+
+    own = answered.where("feature is not null").select(sums.columns)
+    told = answered.where("vectors is not null").select("block", "vectors")
+    return Directions(
+        sums.union(own).mapInArrow(turned, f"feature {data.kind}, weights array<double>"),
+        data.blocks.select("block", "ids").groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+            placed, f"id {data.id_kind}, coords array<double>"),
+        np.sqrt(squares))
+
+
+def _rows(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(matrix.reshape(-1)))
 
 
 def place(rows: DataFrame, weights: DataFrame, unit: bool = False) -> DataFrame:

@@ -21,6 +21,8 @@ def sparse(spark, x):
 @pytest.mark.parametrize("shape,rank", [((60, 40), 5), ((7, 50), 20), ((30, 3), 20), ((1, 4), 2)])
 def test_small_matrices_match_numpy(spark, monkeypatch, shape, rank):
     monkeypatch.setattr(wide_svd, "BLOCK_ENTRIES", 40)
+    # So few rows are no reason to search in common features only; this makes the first search do so.
+    monkeypatch.setattr(wide_svd, "COMMON", 5)
     rng = np.random.RandomState(3)
     x = np.where(rng.rand(*shape) < 0.4, rng.randn(*shape), 0.0) + np.eye(*shape)
     found = top_directions(sparse(spark, x).repartition(3), rank)
