@@ -5,8 +5,9 @@ the vectors of its collection. Centres are model-sized: their total size is
 measured with one small aggregate before they are collected. Under the bound
 the centres travel to the executors inside an Arrow UDF and each batch of
 vectors is scored against them with one matrix product per collection. Over
-the bound the same results come from a join of vectors to centre rows on
-``collection_id`` (AQE splits a skewed collection), computed in SQL.
+the bound, blocks of vectors meet blocks of centres, and of each meeting only
+every vector's best centre goes on. Where all distances or products are wanted,
+vectors and centres are joined as rows.
 """
 
 from __future__ import annotations
@@ -20,9 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kernelcluster.functions.vectors import dense_rows
+from kernelcluster.sources.tables import cut_lineage
 
 # Largest total size of centres shipped to the executors inside a UDF.
 DEFAULT_MAX_MODEL_BYTES = 256 * 1024 * 1024
+# Numbers per block of centres, rows per block of vectors, and tasks that share the vectors of one large group.
+CENTRE_BLOCK = 1 << 19
+VECTOR_BLOCK = 4096
+SHARES = 32
 # Dense scratch per chunk of rows inside a UDF, in doubles.
 CHUNK_DOUBLES = 1 << 22
 
@@ -237,7 +243,67 @@ def _explode_scores(df: DataFrame, scored: Column, keep: list) -> DataFrame:
     return df.select(*keep, F.inline(scored))
 
 
-# --- SQL path for models too large to ship --------------------------------
+# --- models too large to ship ----------------------------------------------
+
+
+def _best_of_blocks(batches):
+    """For each meeting of a block of vectors with blocks of centres: the nearest centre of every vector under every model."""
+    block, best = None, {}
+
+    def flush():
+        for model, (place, cluster, d2) in best.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(place), block)), pa.array(place), pa.array(np.full(len(place), model)), pa.array(cluster), pa.array(d2)],
+                names=["block", "place", "model_id", "cluster", "d2"])
+
+    for batch in batches:
+        for i in range(batch.num_rows):
+            number, model = batch["block"][i].as_py(), batch["model_id"][i].as_py()
+            if number != block:
+                yield from flush()
+                block, best = number, {}
+            vectors, centres = batch["vectors"][i].values, batch["centres"][i].values
+            clusters = centres.field("cluster").to_numpy()
+            order = np.argsort(clusters, kind="stable")
+            clusters = clusters[order].astype(np.int32)
+            matrix = pc.list_flatten(centres.field("center")).to_numpy(zero_copy_only=False).reshape(len(order), -1)[order]
+            place = vectors.field("place").to_numpy()
+            before = best.get(model, (place, np.full(len(place), np.iinfo(np.int32).max, np.int32), np.full(len(place), np.inf)))
+            _, cluster, nearest = (x.copy() for x in before)
+            dense = vectors.type.num_fields == 2
+            columns = (vectors.field("features"), None) if dense else (vectors.field("indices"), vectors.field("values"))
+            for part, x in _row_blocks(*columns, np.arange(len(place)), matrix.shape[1], dense):
+                d2 = squared_distances(x, matrix)
+                at = np.argmin(d2, axis=1)
+                d2, found = d2[np.arange(len(at)), at], clusters[at]
+                nearer = (d2 < nearest[part]) | ((d2 == nearest[part]) & (found < cluster[part]))
+                nearest[part], cluster[part] = np.where(nearer, d2, nearest[part]), np.where(nearer, found, cluster[part])
+            best[model] = place, cluster, nearest
+    yield from flush()
+
+
+def nearest_by_blocks(vectors: DataFrame, model_rows: DataFrame, key: str, cols: list, dense_features: str | None) -> DataFrame:
+    """The nearest centre of every vector under every model of its group, for any number of centres.
+
+    Every block of vectors meets every block of centres of its group once.
+    Equal centres are in one block, so that they tie exactly.
+    """
+    cells = model_rows.agg(F.sum(F.size("center"))).first()[0] or 0
+    of = F.pmod(F.xxhash64("center"), F.lit(-(-cells // CENTRE_BLOCK) or 1))
+    centres = model_rows.groupBy(key, "model_id", of.alias("of")).agg(F.collect_list(F.struct("cluster", "center")).alias("centres"))
+    centres = centres.select(key, "model_id", "centres", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    names = [dense_features] if dense_features else ["indices", "values"]
+    # The numbers are not the same once a lost task runs again, so they are kept.
+    rows = cut_lineage(vectors.where(F.col(names[0]).isNotNull()).withColumn("place", F.monotonically_increasing_id()))
+    block = F.expr(f"place div {VECTOR_BLOCK}")
+    fields = [F.col(n).alias("features") for n in names] if dense_features else names
+    blocks = rows.groupBy(key, block.alias("block")).agg(F.collect_list(F.struct("place", *fields)).alias("vectors"))
+    blocks = blocks.withColumn("share", F.pmod("block", F.lit(SHARES)).cast("int"))
+    met = blocks.join(centres, [key, "share"]).select("block", "vectors", "model_id", "centres")
+    found = met.mapInArrow(_best_of_blocks, "block long, place long, model_id long, cluster int, d2 double")
+    # A block's meetings may be spread over tasks.
+    found = found.groupBy("place", "model_id").agg(F.min(F.struct("d2", "cluster")).alias("best"))
+    return rows.select("place", *cols).join(found, "place").select(*cols, "model_id", "best.cluster", "best.d2")
 
 
 def _sql_pairs(vectors: DataFrame, model_rows: DataFrame, key: str, features: str) -> DataFrame:
@@ -279,6 +345,8 @@ def apply_models(
     """
     cols = [id_col, *keep]
     blocks = collect_models(model_rows, key, max_bytes)
+    if blocks is None and mode == "nearest":
+        return nearest_by_blocks(vectors, model_rows, key, cols, dense_features)
     if blocks is not None:
         if dense_features:
             udf = model_scorer(blocks, mode, dense_input=True)
@@ -303,10 +371,6 @@ def apply_models(
                 F.array_sort(F.collect_list(F.struct("cluster", "_s"))), lambda s: s["_s"]
             ).alias("scores")
         )
-    scored = pairs.withColumn("d2", _sql_d2(dense_features))
-    if mode == "distances":
-        return scored.select(*cols, "model_id", "cluster", "d2")
-    best = F.min_by(F.struct("cluster", "d2"), F.struct("d2", "cluster"))
-    return scored.groupBy(*cols, "model_id").agg(best.alias("_b")).select(
-        *cols, "model_id", "_b.cluster", "_b.d2"
-    )
+    # As in the arrow path, a centre that is not finite is infinitely far away.
+    d2 = F.nanvl(_sql_d2(dense_features), F.lit(float("inf")))
+    return pairs.select(*cols, "model_id", "cluster", d2.alias("d2"))
