@@ -97,8 +97,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     long conversation has several parts, which follow each other; no part
     cuts a turn. Null roles and texts count as empty. Turns with equal or
     null numbers are ordered by role and text, null numbers first; repeated
-    turns all stay. Columns other than ``conv_id``, ``turn``, ``role`` and
-    ``text`` are ignored.
+    turns all stay. Rows without a ``conv_id`` belong to no conversation and are
+    left out. Columns other than ``conv_id``, ``turn``, ``role`` and ``text`` are
+    ignored.
     """
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text").where("conv_id is not null")
     rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
@@ -152,6 +153,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """Parse the result of ``format_conversations`` and digest what it holds, per conversation.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every
-    turn, ``loss_sha256`` the unescaped text under the loss mask.
+    turn, ``loss_sha256`` the unescaped text under the loss mask. The rows may
+    come in any order.
     """
-    return formatted.mapInArrow(_check, _CHECKED)
+    formatted = formatted.select([c.split()[0] for c in _FORMATTED.split(", ")])
+    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(_check, _CHECKED)

@@ -182,16 +182,23 @@ def likeness(a: Bags, b: Bags) -> np.ndarray:
     return np.where(union > 0, (np.diff(a.first) - only_a) / np.maximum(union, 1), 1.0)
 
 
+def _others(rows: DataFrame, names: list[str]) -> list[T.StructField]:
+    """The columns with none of these names; Spark ignores case."""
+    taken = {n.lower() for n in names}
+    return [f for f in rows.schema.fields if f.name.lower() not in taken]
+
+
 def compare_texts(rows: DataFrame, text: str, likenesses: dict[str, str], prints: dict[str, str]) -> DataFrame:
     """Fingerprint the texts of each row and compare ``text`` with others.
 
     ``prints`` maps new string columns to the text columns they fingerprint,
     ``likenesses`` maps new double columns to the text column that ``text``
-    is compared with. All text columns are dropped, the others stay. A null
-    text counts as empty; equal texts have equal fingerprints.
+    is compared with. All text columns are dropped, the others stay, but for
+    those that have the name of a new one. A null text counts as empty; equal
+    texts have equal fingerprints.
     """
     texts = dict.fromkeys([text, *likenesses.values(), *prints.values()])
-    stay = [f for f in rows.schema.fields if f.name not in texts]
+    stay = _others(rows, [*texts, *likenesses, *prints])
     schema = T.StructType([*stay, *(T.StructField(c, T.StringType()) for c in prints),
                            *(T.StructField(c, T.DoubleType()) for c in likenesses)])
 
@@ -215,9 +222,10 @@ def changed_pieces(rows: DataFrame, old: str, new: str) -> DataFrame:
     """The digests of paragraph pieces that a new version removed and added.
 
     Keeps the columns other than the two texts and adds ``removed`` and
-    ``added``, arrays of 64-bit digests. A null text counts as empty.
+    ``added``, arrays of 64-bit digests, in place of columns with these names.
+    A null text counts as empty.
     """
-    stay = [f for f in rows.schema.fields if f.name not in (old, new)]
+    stay = _others(rows, [old, new, "removed", "added"])
     lists = T.ArrayType(T.LongType())
     schema = T.StructType([*stay, T.StructField("removed", lists), T.StructField("added", lists)])
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kernelcluster.llm.columns import unused_name
 from kernelcluster.llm.storage import written
 from kernelcluster.llm.words import WORD_PATTERN, mix64, seeds64, slices, split_words, text_between
 from kernelcluster.sources.tables import read_table
@@ -167,11 +168,11 @@ def plan_mix(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) ->
 def mix_totals(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Per document: its ``size`` in words, its source's size and target, and the words the mix takes from it.
 
-    Rows that repeat a ``doc_id`` each show what is taken from all of them.
+    Rows that repeat a ``doc_id``, or have none, each show what is taken from all of them.
     """
     _, rows, mix = _mix(docs, seed, block_words)
-    taken = mix.groupBy("doc_id").agg(F.sum(F.col("stop") - F.col("start")).alias("taken"))
-    return rows.join(taken, "doc_id", "left").select(
+    taken = mix.groupBy(F.col("doc_id").alias("taken_id")).agg(F.sum(F.col("stop") - F.col("start")).alias("taken"))
+    return rows.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")), "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
@@ -180,12 +181,14 @@ def mix_documents(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS
 
     A text that a pass takes only in part is cut to the words taken, and
     ``n_chars`` follows. A ``doc_id`` may therefore appear up to
-    ``MOST_PASSES`` times, or not at all.
+    ``MOST_PASSES`` times, or not at all. Rows without a ``doc_id`` count in
+    their source but are not returned.
     """
     mix = _mix(docs, seed, block_words)[2]
     span = F.struct("start", "stop")
+    spans_name, taken_name = unused_name(docs, "_spans"), unused_name(docs, "_taken")
     takes = mix.groupBy("doc_id", "pass").agg(
-        F.sort_array(F.collect_list(span)).alias("_spans"), F.sum(F.col("stop") - F.col("start")).alias("_taken"))
+        F.sort_array(F.collect_list(span)).alias(spans_name), F.sum(F.col("stop") - F.col("start")).alias(taken_name))
     schema = T.StructType(docs.schema.fields)
 
     def cut(batches):
@@ -195,7 +198,7 @@ def mix_documents(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS
                 words = split_words(texts)
                 out = []
                 for i, (text, spans, taken) in enumerate(
-                        zip(texts.to_pylist(), batch.column("_spans").to_pylist(), batch.column("_taken").to_pylist())):
+                        zip(texts.to_pylist(), batch.column(spans_name).to_pylist(), batch.column(taken_name).to_pylist())):
                     if taken == words.first[i + 1] - words.first[i]:
                         out.append(text)
                         continue
@@ -211,7 +214,7 @@ def mix_documents(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS
                     [new[f.name].cast(batch.column(f.name).type) if f.name in new else batch.column(f.name) for f in schema],
                     names=schema.names)
 
-    return docs.join(takes.drop("pass"), "doc_id").select(*docs.columns, "_spans", "_taken").mapInArrow(cut, schema)
+    return docs.join(takes.drop("pass"), "doc_id").select(*docs.columns, spans_name, taken_name).mapInArrow(cut, schema)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -222,7 +222,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of every group of near copies."""
+    """``docs`` with one document of every group of near copies; rows without a ``doc_id`` are dropped."""
     return keep_documents(docs, near_duplicates(docs).where("kept"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kernelcluster.llm.columns import unused_name
 from kernelcluster.llm.words import BYTE_CODES, Words, hash_words, mix64, slices, split_words
 from kernelcluster.sources.tables import read_table
 
@@ -124,9 +125,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, use: Column | None = None) -
     return weights
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
-    """Add ``quality_score`` to every row, computed from the text alone; null counts as empty."""
-    schema = T.StructType([*docs.schema.fields, T.StructField("quality_score", T.DoubleType())])
+def score_quality(docs: DataFrame, weights: np.ndarray, text: str = "text", name: str = "quality_score") -> DataFrame:
+    """Add the column ``name`` to every row, computed from the text alone; null counts as empty.
+
+    A column that already has this name is replaced.
+    """
+    docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() != name.lower()))
+    schema = T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())])
     table = weights.astype(np.float32)
 
     def score(batches):
@@ -143,9 +148,9 @@ def _fold(doc_id: str, folds: int) -> Column:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the classifier rejects (a score below ``ACCEPT``)."""
-    columns = [F.col(c) for c in docs.columns]
-    return score_quality(docs, fit_quality(docs, labels)).where(F.col("quality_score") >= ACCEPT).select(*columns)
+    """``docs`` without those that the classifier rejects (a score below ``ACCEPT``); all columns stay as they are."""
+    score = unused_name(docs, "quality_score")
+    return score_quality(docs, fit_quality(docs, labels), name=score).where(F.col(score) >= ACCEPT).drop(score)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

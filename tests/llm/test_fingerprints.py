@@ -39,4 +39,8 @@ def test_versions_in_a_table(spark):
     assert [r["near"] for r in near] == [0.5, 1.0, 0.0] and near[1]["print"] == near[2]["print"]
     changes = changed_pieces(rows, "old", "new").orderBy("id").collect()
     assert [(len(r["removed"]), len(r["added"])) for r in changes] == [(1, 1), (0, 0), (0, 1)]
+    clashing = rows.selectExpr("*", "'mine' as Near", "'mine' as removed")
+    near = compare_texts(clashing, "old", {"near": "new"}, {"print": "old"}).orderBy("id").collect()
+    assert [(r["near"], r["removed"]) for r in near] == [(0.5, "mine"), (1.0, "mine"), (0.0, "mine")]
+    assert [len(r["removed"]) for r in changed_pieces(clashing, "old", "new").orderBy("id").collect()] == [1, 0, 0]
     assert compare_texts(rows.limit(0), "old", {"near": "new"}, {"print": "old"}).count() == 0

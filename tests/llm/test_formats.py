@@ -22,7 +22,9 @@ def test_conversations_come_back_from_the_format(spark, batch):
     try:
         formatted = chat.format_conversations(spark.createDataFrame(CHAT, TURNS).selectExpr("*", "1 as part"))
         parts = formatted.orderBy("conv_id", "part").collect()
-        rows = {r["conv_id"]: r for r in chat.read_back(formatted).collect()}
+        stored = spark.createDataFrame(parts[::-1], formatted.schema).selectExpr("'x' as said", "*").repartition(7)
+        rows = {r["conv_id"]: r for r in chat.read_back(stored).collect()}
+        assert rows == {r["conv_id"]: r for r in chat.read_back(formatted).collect()}
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     for conv in {c[0] for c in CHAT}:

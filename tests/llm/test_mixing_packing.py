@@ -38,9 +38,14 @@ def test_every_source_comes_to_its_target(spark):
     assert plan.selectExpr("sum(stop - start)").first()[0] == sum(r["taken"] for r in rows)
 
 
+def test_rows_without_an_id_show_what_is_taken_from_them(spark):
+    docs = spark.createDataFrame([(None, "a b c", "s"), (None, "d", "s"), (1, "e f", "s")], "doc_id long, text string, source string")
+    assert sorted((r["size"], r["taken"]) for r in mix_totals(docs).collect()) == [(1, 4), (2, 2), (3, 4)]
+
+
 def test_mixed_documents_hold_the_words_taken(spark):
     texts = invented_texts(40, longest=300) + odd_texts()
-    docs = documents(spark, texts)
+    docs = documents(spark, texts).selectExpr("*", "'a' as _spans", "1 as _Taken")
     mixed = mix_documents(docs, block_words=50)
     assert mixed.schema == docs.schema
     taken = {}

@@ -19,6 +19,10 @@ def test_classifier_tells_unseen_documents_apart(spark):
     assert right >= 0.97 * len(rows)
     kept = quality.keep_good_documents(docs, labels)
     assert kept.columns == docs.columns and kept.where(f"doc_id >= {len(good)}").count() <= 3
+    scored = docs.selectExpr("*", "'mine' as Quality_Score")
+    again = quality.keep_good_documents(scored, labels)
+    assert again.columns == scored.columns and again.select("Quality_Score").distinct().collect() == [("mine",)]
+    assert [r["quality_score"] for r in quality.score_quality(scored.limit(1), weights).collect()] != ["mine"]
     odd = quality.score_quality(documents(spark, odd_texts()), weights).collect()
     assert len(odd) == len(odd_texts()) and all(0 <= r["quality_score"] <= 1 for r in odd)
 
