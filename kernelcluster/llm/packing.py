@@ -5,13 +5,15 @@ documents are dealt to groups of bounded size, which pack independently. Inside
 a group the longest comes first and goes to the fullest bin that it fits in and
 does not conflict with. A bin remembers its sources and duplicate clusters in
 bitmaps: it takes no two documents of one cluster, and at most ``PER_SOURCE`` of
-one source. Bins are kept in the order of their free space, so the search starts
+one source, or somewhat more than an even share where a source has so many short
+documents that sequences would stay empty otherwise. Bins are kept in the order of their free space, so the search starts
 at the tightest fit and moves on to the next larger one on a conflict.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +26,19 @@ from kernelcluster.sources.tables import read_table
 SEQUENCE_WORDS = 2048
 PER_SOURCE = 8
 GROUP_DOCUMENTS = 4096
+# A source may have this many times its even share of documents in a bin.
+_SLACK = 1.25
 
 _SCHEMA = (
     "sequence long, place int, start long, doc_id long, source string, first_word long, n_words long, text string")
 
 
+def source_limits(lengths: list[int], sources: list[int], capacity: int, per_source: int = PER_SOURCE) -> list[int]:
+    """How many documents of each source a bin may take."""
+    bins = max(1, -(-sum(lengths) // capacity))
+    return np.maximum(per_source, np.ceil(_SLACK * np.bincount(np.array(sources, np.int64)) / bins)).astype(int).tolist()
+
+
 def best_fit(lengths: list[int], sources: list[int], clusters: list[int], capacity: int,
              per_source: int = PER_SOURCE) -> list[int]:
     """The bin of every item; lengths are at most ``capacity``. Longer items are placed first."""
@@ -36,9 +46,10 @@ def best_fit(lengths: list[int], sources: list[int], clusters: list[int], capaci
     # One bit per cluster; per source as many bits as it may have documents, filled from below.
     in_cluster, in_source = [], []
     bins = [0] * len(lengths)
-    full = (1 << per_source) - 1
+    limits = source_limits(lengths, sources, capacity, per_source)
+    shifts = [0, *accumulate(limits)]
     for item in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
-        cluster, shift = 1 << clusters[item], sources[item] * per_source
+        cluster, shift, full = 1 << clusters[item], shifts[sources[item]], (1 << limits[sources[item]]) - 1
         at = bisect_left(free, (lengths[item], -1))
         while at < len(free):
             b = free[at][1]

@@ -3,7 +3,7 @@ import pytest
 from texts import WORD, documents, invented_texts, odd_texts
 
 from kernelcluster.llm.mixing import mix_documents, mix_totals, permute, plan_mix, source_targets
-from kernelcluster.llm.packing import pack_documents
+from kernelcluster.llm.packing import best_fit, pack_documents, source_limits
 
 
 def test_targets_stop_at_the_cap_and_reshare():
@@ -73,3 +73,26 @@ def test_packing_keeps_all_words_and_all_conflicts_apart(spark):
         keys = ["".join(whole[r["doc_id"]]).lower() for r in b]
         assert len(set(keys)) == len(keys)
         assert max([r["source"] for r in b].count(s) for s in {r["source"] for r in b}) <= 3
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_every_document_goes_to_the_tightest_bin_that_may_take_it(seed):
+    rng = np.random.RandomState(seed)
+    lengths, sources, clusters = (rng.randint(a, b, 300).tolist() for a, b in ((1, 60), (0, 3), (0, 90)))
+    limits = source_limits(lengths, sources, 64, 2)
+    plain, bins = [0] * 300, []
+    for i in sorted(range(300), key=lambda i: (-lengths[i], i)):
+        may = [(64 - sum(lengths[j] for j in held), b) for b, held in enumerate(bins)
+               if clusters[i] not in [clusters[j] for j in held] and [sources[j] for j in held].count(sources[i]) < limits[sources[i]]]
+        fits = min((m for m in may if m[0] >= lengths[i]), default=(0, len(bins)))[1]
+        if fits == len(bins):
+            bins.append([])
+        bins[fits].append(i)
+        plain[i] = fits
+    assert best_fit(lengths, sources, clusters, 64, 2) == plain
+
+
+def test_short_texts_of_one_source_fill_their_sequences(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat('w', id, repeat(' x', 20)) as text", "'s' as source")
+    sizes = pack_documents(docs).groupBy("sequence").sum("n_words").collect()
+    assert 4000 * 21 / len(sizes) > 0.9 * 2048
