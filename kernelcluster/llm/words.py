@@ -16,7 +16,7 @@ import pyarrow as pa
 WORD_PATTERN = "[^\\x20\\x09-\\x0D]+"
 SPACES = " \t\n\x0b\f\r"
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _HASH_WORDS = 1 << 18
 
 _IS_SPACE = np.zeros(256, dtype=bool)
@@ -128,6 +128,8 @@ def slices(batch: pa.RecordBatch, text: str = "text", most: int = SLICE_BYTES):
         stop = max(row + 1, int(np.searchsorted(at, at[row] + most, side="right")) - 1)
         yield batch.slice(row, stop - row)
         row = stop
+    # A worker lives longer than a task, and would keep what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_between(words: Words, text: int, start: int, stop: int) -> str:
