@@ -129,6 +129,15 @@ def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return d2[:, inverse.reshape(-1)]
 
 
+def nearest_centres(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first nearest centre of every row, and the squared distance, summed so that equal rows get equal ones."""
+    d2 = squared_distances(x, centres)
+    best = np.argmin(d2, axis=1)
+    known = np.isfinite(d2[np.arange(len(x)), best])
+    gap = np.where(known[:, None], x - np.where(np.isfinite(centres), centres, 0.0)[best], np.inf)
+    return best, (gap * gap).sum(axis=1)
+
+
 def _row_blocks(indices, values, rows, width, dense_input):
     """Yield ``(row_positions, dense_matrix)`` chunks for rows of one group."""
     step = max(1, CHUNK_DOUBLES // max(width, 1))
@@ -185,15 +194,15 @@ def _score_batch(blocks, keys, indices, values, mode, dense_input):
                     score_flat[where] = (x @ mat.T).reshape(-1)
                     slot += 1
                     continue
-                d2 = squared_distances(x, mat)
                 if mode == "nearest":
-                    best = np.argmin(d2, axis=1)
+                    best, d2 = nearest_centres(x, mat)
                     pos = base + slot
                     model_col[pos] = mid
                     cluster_col[pos] = clusters[best]
-                    d2_col[pos] = d2[np.arange(len(part)), best]
+                    d2_col[pos] = d2
                     slot += 1
                 else:
+                    d2 = squared_distances(x, mat)
                     pos = (base[:, None] + slot + np.arange(kk)[None, :]).reshape(-1)
                     model_col[pos] = mid
                     cluster_col[pos] = np.tile(clusters, len(part))
@@ -273,9 +282,8 @@ def _best_of_blocks(batches):
             dense = vectors.type.num_fields == 2
             columns = (vectors.field("features"), None) if dense else (vectors.field("indices"), vectors.field("values"))
             for part, x in _row_blocks(*columns, np.arange(len(place)), matrix.shape[1], dense):
-                d2 = squared_distances(x, matrix)
-                at = np.argmin(d2, axis=1)
-                d2, found = d2[np.arange(len(at)), at], clusters[at]
+                at, d2 = nearest_centres(x, matrix)
+                found = clusters[at]
                 nearer = (d2 < nearest[part]) | ((d2 == nearest[part]) & (found < cluster[part]))
                 nearest[part], cluster[part] = np.where(nearer, d2, nearest[part]), np.where(nearer, found, cluster[part])
             best[model] = place, cluster, nearest

@@ -166,6 +166,7 @@ OUTPUTS = {
     "project": "array<double>",
     "norm2": "double",
     "residual": "double",
+    "leverage": "double",
 }
 
 
@@ -179,6 +180,8 @@ def _row_values(kernel: np.ndarray, g: NystromGroup, output: str, head):
     if output == "norm2":
         f = kernel @ g.factor
         return (f * f).sum(axis=1)
+    if output == "leverage":
+        return 1.0 - ((kernel @ head) ** 2).sum(axis=1)
     proj = (kernel @ g.eigenvectors) @ g.eigenvectors.T
     r = kernel - proj
     return np.sqrt((r * r).sum(axis=1))
@@ -189,7 +192,7 @@ def _transform_batch(models, heads, output, keys, indices, values, dense_input):
     n = len(keys_np)
     null_rows = np.asarray(pc.is_null(indices).to_numpy(zero_copy_only=False)) if n else np.zeros(0, bool)
     present = np.isin(keys_np, list(models)) & ~null_rows
-    scalar = output in ("norm2", "residual")
+    scalar = output in ("norm2", "residual", "leverage")
     if scalar:
         out = np.zeros(n)
     else:
@@ -233,9 +236,9 @@ def nystrom_transform(models: dict, output: str, heads: dict | None = None, dens
 
     ``output``: ``kernel`` (c_x in landmark order), ``features`` (φ),
     ``project`` (c_x times ``heads[key]``, e.g. U V for reduced features),
-    ``norm2`` (|φ|^2, the approximated κ(x, x)) or ``residual`` (length of
-    c_x minus its projection on the kept eigenvectors). Rows of groups with
-    no model give null.
+    ``norm2`` (|φ|^2, the approximated κ(x, x)), ``residual`` (length of
+    c_x minus its projection on the kept eigenvectors) or ``leverage`` (see
+    :func:`leverage_scores`). Rows of groups with no model give null.
     """
     heads = heads or {}
     rtype = OUTPUTS[output]
@@ -252,3 +255,19 @@ def nystrom_transform(models: dict, output: str, heads: dict | None = None, dens
         return _transform_batch(models, heads, output, keys, indices, values, False)
 
     return transform_sparse
+
+
+def leverage_scores(pilots: DataFrame, key: str, sigma: float):
+    """Arrow UDF over ``(key, indices, values)``: how badly the pilots of its group explain a vector, from 0 to 1.
+
+    The score is ``1 - c (W + I)^-1 c^T`` with c the vector's kernel row and W
+    the pilots' kernel matrix, an estimate of its ridge leverage. ``pilots``
+    are landmarks as :func:`fit_landmarks` takes them.
+    """
+    def fit(_, z):
+        g = kernel_group(z, sigma)
+        lower = np.linalg.cholesky(gaussian_kernel_rows(g.landmarks, g) + np.eye(len(z)))
+        return g, np.linalg.inv(lower).T
+
+    fitted = fit_landmarks(pilots, key, fit)
+    return nystrom_transform({k: g for k, (g, _) in fitted.items()}, "leverage", {k: head for k, (_, head) in fitted.items()})

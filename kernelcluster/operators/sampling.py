@@ -9,6 +9,8 @@ partitioning, so the same data and seed always give the same landmarks.
   group, numbered in that order. Written as ``row_number() <= c`` so that
   Spark inserts a per-partition group limit before the shuffle: each map task
   forwards at most ``c`` rows per group, however large or skewed the group.
+* Weighted form: keep a row with a chance in proportion to its score, such as
+  its leverage, so that rows unlike the others are not missed.
 """
 
 from __future__ import annotations
@@ -79,3 +81,17 @@ def exact_landmarks(
             ranked = ranked.where(F.col(rank_col) <= F.lit(bound))
         return ranked.where(F.col(rank_col) <= sketch_size)
     return ranked.where(F.col(rank_col) <= F.lit(int(sketch_size)))
+
+
+def weighted_landmarks(
+    scored: DataFrame, sketch_size: int, seed: int, group: str = "collection_id", key: str = "vec_id", score: str = "score"
+) -> DataFrame:
+    """Rows with ``u < probability``, where ``probability = min(1, c * score / sum of scores)`` in their group.
+
+    Scores are added as decimals: a sum of doubles would depend on the order
+    of the rows. A group whose scores are all 0 has no landmarks.
+    """
+    sums = scored.groupBy(group).agg(F.sum(F.col(score).cast("decimal(20,15)")).cast("double").alias("_sum"))
+    chance = F.least(F.lit(1.0), F.try_divide(F.lit(float(sketch_size)) * F.col(score), F.col("_sum")))
+    u = hash_unit(seeded_hash(key, seed))
+    return scored.join(sums, group).withColumn("probability", chance).where(u < F.col("probability")).drop("_sum")

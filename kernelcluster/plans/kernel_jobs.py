@@ -22,10 +22,10 @@ from kernelcluster.operators.linalg import (
     projector,
     truncated_svd_from_blocks,
 )
-from kernelcluster.operators.nystrom import approximation_errors, fit_nystrom, nystrom_transform
-from kernelcluster.operators.sampling import bernoulli_landmarks, exact_landmarks, sample_fraction as _fraction
+from kernelcluster.operators.nystrom import approximation_errors, fit_nystrom, leverage_scores, nystrom_transform
+from kernelcluster.operators.sampling import bernoulli_landmarks, exact_landmarks, sample_fraction as _fraction, weighted_landmarks
 from kernelcluster.plans.vector_store import usable_vectors
-from kernelcluster.sources.tables import read_table
+from kernelcluster.sources.tables import cut_lineage, read_table
 
 DEFAULT_SKETCH = 200
 DEFAULT_SEED = 42
@@ -71,6 +71,21 @@ def landmark_sample_exact(spark: SparkSession, tables_dir: str, sketch_size: int
     return lm.select("collection_id", F.col("landmark_rank").cast("int"), "vec_id")
 
 
+def landmark_sample_leverage(spark: SparkSession, tables_dir: str, sketch_size: int = DEFAULT_SKETCH,
+                             seed: int = DEFAULT_SEED, sigma: float = DEFAULT_SIGMA) -> DataFrame:
+    """Landmarks drawn by how badly a first, uniform sample explains a vector, so that rare groups get some.
+
+    About ``sketch_size`` rows per collection, or fewer where most vectors are
+    sure to be drawn. Draws use the seed after the one of the first sample.
+    """
+    v = usable_vectors(spark, tables_dir)
+    score = leverage_scores(landmark_rows(spark, tables_dir, sketch_size, seed), "collection_id", _check_sigma(sigma))
+    scored = v.select("vec_id", "collection_id", score(F.col("collection_id"), F.col("indices"), F.col("values")).alias("score"))
+    # Kept, since the scores are read twice: for their sums and for the draw.
+    return weighted_landmarks(cut_lineage(scored), sketch_size, seed + 1).select(
+        "vec_id", "collection_id", "score", "probability")
+
+
 def width_sum(spark: SparkSession, tables_dir: str) -> int:
     """Sum of the declared widths of all catalogued collections (a bound on per-collection state)."""
     return int(read_table(spark, tables_dir, "collections").agg(F.sum("num_features")).first()[0] or 0)

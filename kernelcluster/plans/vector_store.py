@@ -27,6 +27,7 @@ from kernelcluster.operators.snapshot import (
     valid_vectors,
     vectors_as_of as _as_of,
 )
+from kernelcluster.operators.scaling import feature_ranges, scale_vectors
 from kernelcluster.sources import table_store
 from kernelcluster.sources.tables import fresh_output_dir, read_table
 
@@ -103,6 +104,17 @@ def vector_validation(spark: SparkSession, tables_dir: str, out_dir: str | None
     return clean.unionByName(bad)
 
 
+def vectors_scaled(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current valid vectors with every feature scaled to 0 to 1 over its collection.
+
+    Writes the ranges to ``<out>/ranges``; ``scale_vectors`` applies them to later vectors.
+    """
+    ranges = os.path.join(out_dir or fresh_output_dir(spark, "vectors_scaled"), "ranges")
+    vectors = usable_vectors(spark, tables_dir)
+    feature_ranges(vectors).write.mode("overwrite").parquet(ranges)
+    return scale_vectors(vectors, spark.read.parquet(ranges)).select("vec_id", "collection_id", "features")
+
+
 def labeled_dense_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current valid vectors as integer-labelled dense arrays of their collection's width."""
     v = usable_vectors(spark, tables_dir)
