@@ -1,21 +1,25 @@
-"""Score texts with a Katz backoff language model of word pairs.
+"""Score texts with a Katz backoff language model.
 
-A pair seen in training gets its Good-Turing discounted relative frequency. Any
-other pair backs off to the discounted frequency of its second word, times a
-weight that makes the probabilities after every word sum to one exactly. Words
-that training never saw share one probability.
+A word sequence (n-gram) seen in training gets its Good-Turing discounted
+relative frequency after its history, the words before the last one. Any other
+backs off to the probability after a history that is one word shorter, times a
+weight that makes the probabilities after every history sum to one exactly.
+Words that training never saw share one probability. At the start of a text the
+histories are shorter, and the first word follows an end.
 
-Vocabulary and pair counts grow with the corpus, so they are never gathered in
+Vocabulary and n-gram counts grow with the corpus, so they are never gathered in
 one place. Documents are stored in blocks, a table bucketed by block. A block
-sends each of its distinct words, or pairs, once to the part of the count table
-that the hash belongs to, and gets the corpus count back in the same order.
-Pairs with a word that only one block has are counted right there.
-Parts hold a bounded number of entries, and no word is common enough to fill one.
+sends each of its distinct n-grams once to the part of the count table that the
+hash belongs to, and gets the corpus count back in the same order; backoff
+weights go the same way. N-grams that hold a shorter one which only one block
+has are counted right there. Parts hold a bounded number of entries, and no word
+is common enough to fill one.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,8 @@ from kernelcluster.sources.tables import fresh_output_dir, read_table
 
 BLOCK_TOKENS = 1 << 20
 PART_TOKENS = 1 << 20
+# Words in the longest n-grams.
+ORDER = 3
 # Counts up to this one get Good-Turing discounts.
 GOOD_TURING = 5
 _KEY_BYTES = 6
@@ -92,49 +98,68 @@ def _blocks(block_tokens: int):
     return work
 
 
+@dataclass
+class Grams:
+    """The distinct n-grams of a block, in the order of their hashes. Words have neither history nor tail."""
+
+    keys: np.ndarray
+    at: np.ndarray  # which n-gram ends at each token, -1 where the text has too few before it
+    history: np.ndarray | None  # the n-gram without its last word, among those one word shorter
+    tail: np.ndarray | None  # the same without its first word
+    own: np.ndarray  # counts in the block's training texts
+    wide: np.ndarray  # whether other blocks may have it
+    totals: np.ndarray | None = None  # counts in all training texts
+    owned: np.ndarray | None = None  # whether this block is the one that adds it up
+
+    def take_counts(self, totals: np.ndarray, owners: np.ndarray) -> None:
+        asked, self.totals, self.owned = self.wide.copy(), self.own.copy(), np.ones(len(self.own), dtype=bool)
+        self.totals[asked], self.owned[asked], self.wide[asked] = totals, owners > 0, owners < 2
+
+
 class Block:
-    """The tokens of some documents, their words and their distinct pairs, in the order of their hashes."""
+    """The tokens of some documents, and their n-grams of up to ``order`` words. All but the longest must have been counted."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, order: int):
         self.row, self.block = row, row["block"]
         self.counts = np.array(row["counts"])
+        self.start = np.cumsum(self.counts) - self.counts
+        self.place = np.arange(self.counts.sum()) - np.repeat(self.start, self.counts)
         self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
         self.tokens = _open(row["tokens"], np.int32)
         self.learn = np.repeat(np.array(row["learn"], dtype=bool), self.counts)
-
-    def word_counts(self) -> np.ndarray:
-        return np.bincount(self.tokens[self.learn], minlength=len(self.vocabulary))
-
-    def find_pairs(self) -> None:
-        # The end of the text before stands for the start of a text.
-        before = np.roll(self.tokens, 1)
-        before[np.cumsum(self.counts) - self.counts] = np.searchsorted(self.vocabulary, _END)
-        hashes = self.vocabulary[before]
+        own = np.bincount(self.tokens[self.learn], minlength=len(self.vocabulary))
+        self.grams = [Grams(self.vocabulary, self.tokens, None, None, own, np.ones(len(own), dtype=bool))]
+        for n in range(1, order + 1):
+            if n > 1:
+                self.grams.append(self._longer(self.grams[-1], n))
+            if f"totals{n}" in row:
+                self.grams[-1].take_counts(self.answer(f"totals{n}", np.int64), self.answer(f"owners{n}", np.uint8))
+
+    def _longer(self, shorter: Grams, n: int) -> Grams:
+        before = np.roll(shorter.at, 1)
+        if n == 2:
+            # The end of the text before stands for the start of a text.
+            before[self.start] = np.searchsorted(self.vocabulary, _END)
+        valid = np.flatnonzero(self.place >= n - 2)
+        hashes = shorter.keys[before[valid]]
         hashes *= np.uint64(0xD6E8FEB86659FD93)
-        hashes += self.vocabulary[self.tokens]
-        self.pairs, first, self.pair_at = np.unique(mix64(hashes), return_index=True, return_inverse=True)
-        self.history, self.word = before[first], self.tokens[first]
-        self.own_pairs = np.bincount(self.pair_at[self.learn], minlength=len(self.pairs))
-        # A word that no other block has, has all its pairs here as well.
-        self.word_totals = self.answer("words", np.int64)
-        self.wide = self.answer("word_owned", np.uint8) < 2
-        self.wide_pairs = self.wide[self.history] & self.wide[self.word]
-
-    def pair_totals(self) -> tuple[np.ndarray, np.ndarray]:
-        """The corpus count of each pair, and whether this block is the one that adds it up."""
-        totals, owned = self.own_pairs.copy(), np.ones(len(self.pairs), dtype=bool)
-        totals[self.wide_pairs] = self.answer("pairs", np.int64)
-        owned[self.wide_pairs] = self.answer("pair_owned", np.uint8) > 0
-        return totals, owned
+        hashes += self.vocabulary[self.tokens[valid]]
+        keys, first, found = np.unique(mix64(hashes), return_index=True, return_inverse=True)
+        at = np.full(len(self.tokens), -1, dtype=np.int32)
+        at[valid] = found
+        history, tail = before[valid[first]], shorter.at[valid[first]]
+        # Where no other block has a part of an n-gram, none has the whole.
+        return Grams(keys, at, history, tail, np.bincount(found[self.learn[valid]], minlength=len(keys)),
+                     shorter.wide[history] & shorter.wide[tail])
 
     def answer(self, name: str, kind) -> np.ndarray:
         return np.concatenate([np.empty(0, kind), *(_open(x, kind) for x in self.row[name] or ())])
 
 
-def _rows(batches):
+def _rows(batches, order: int):
     for batch in batches:
         for i in range(len(batch)):
-            yield Block({n: batch.column(n)[i].as_py() for n in batch.schema.names})
+            yield Block({n: batch.column(n)[i].as_py() for n in batch.schema.names}, order)
 
 
 def _seen(counts: np.ndarray) -> np.ndarray:
@@ -183,7 +208,7 @@ def _weights(used: np.ndarray, covered: np.ndarray) -> np.ndarray:
 
 
 def _backoff(table: pa.Table) -> pa.Table:
-    """The logarithm of each history's backoff weight, from the shares that its seen pairs take."""
+    """The logarithm of each history's backoff weight, from the shares that its seen n-grams take."""
     rows, number, n, _, ends = _grouped(table)
     given = np.concatenate([_open(r["values"], np.float64) for r in rows]).reshape(-1, 2)
     used, covered = (np.bincount(number, x, n) for x in given.T)
@@ -225,8 +250,50 @@ class Discounts:
         return np.where(counts > 0, self(counts) / max(self.total, 1), self.unseen)
 
 
+class Model:
+    """Discounts of every length counted so far, and what follows from them for a block."""
+
+    def __init__(self):
+        self.discounts: list[Discounts] = []
+
+    def seen_shares(self, block: Block, n: int) -> np.ndarray:
+        """The probability of every n-gram's last word after its history, for n-grams seen in training."""
+        grams, discount = block.grams[n - 1], self.discounts[n - 1]
+        if n == 1:
+            return discount.share(grams.totals)
+        return discount(grams.totals) / np.maximum(block.grams[n - 2].totals[grams.history], 1)
+
+    def taken(self, block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """What the n-grams that a block adds up take from each history, and which histories to ask the others about.
+
+        Each history has two sums: the shares of its n-grams, and those of their tails.
+        """
+        grams, shorter = block.grams[n - 1], block.grams[n - 2]
+        mine = grams.owned & (grams.totals > 0)
+        history, size = grams.history[mine], len(shorter.keys)
+        own, tails = self.seen_shares(block, n)[mine], self.seen_shares(block, n - 1)[grams.tail[mine]]
+        sums = np.stack([np.bincount(history, x, size) for x in (own, tails)], axis=1)
+        backs_off = np.bincount(grams.history[grams.totals == 0], minlength=size) > 0
+        return sums, shorter.wide & (backs_off | (sums[:, 0] > 0))
+
+    def scores(self, block: Block) -> np.ndarray:
+        """The log10 probability of every token."""
+        with np.errstate(divide="ignore"):
+            found = np.log10(self.seen_shares(block, 1))
+        tokens = found[block.tokens]
+        for n, grams in enumerate(block.grams[1:], 2):
+            sums, asked = self.taken(block, n)
+            weights = _weights(*sums.T)
+            weights[asked] = block.answer(f"weights{n - 1}", np.float64)
+            seen = grams.totals > 0
+            found = weights[grams.history] + found[grams.tail]
+            found[seen] = np.log10(self.seen_shares(block, n)[seen])
+            tokens = np.where(grams.at >= 0, found[grams.at], tokens)
+        return tokens
+
+
 def score_texts(
-    docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
+    docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", order: int = ORDER,
     block_tokens: int = BLOCK_TOKENS, part_tokens: int = PART_TOKENS,
 ) -> DataFrame:
     """Train on the rows where ``learn`` holds and score all rows.
@@ -234,7 +301,8 @@ def score_texts(
     Returns per row: ``key``, ``held_out``, ``n_tokens`` (words, A-Z
     lower-cased, and one end), ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (a smoothed word frequency model) and
-    ``score``, both sums of log10 probabilities. A null text counts as empty
+    ``score``, both sums of log10 probabilities. ``order`` is the number of
+    words in the longest n-grams. A null text counts as empty
     and has only its end. A null ``learn`` counts as false. Repeated rows
     count, and are scored, each time. Other columns of ``docs`` are ignored.
     """
@@ -247,6 +315,7 @@ def score_texts(
     blocks = spark.table(table)
     total = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     bits = (total // part_tokens).bit_length()
+    model = Model()
 
     def exchange(source, ask, answer, schema, job):
         return written(source.mapInArrow(ask, _ASKED).groupBy("part").applyInArrow(answer, schema), job)
@@ -256,60 +325,49 @@ def score_texts(
         lists = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", *columns.values()))).alias("all"))
         return source.join(lists.select("block", *(F.col(f"all.{c}").alias(n) for n, c in columns.items())), "block", "left")
 
-    def ask_words(batches):
-        for b in _rows(batches):
-            yield from _ask(b.block, b.vocabulary, b.word_counts().astype(np.int32), bits)
-
-    def ask_pairs(batches):
-        for b in _rows(batches):
-            b.find_pairs()
-            wide = b.wide_pairs
-            yield from _ask(b.block, b.pairs[wide], b.own_pairs[wide].astype(np.int32), bits, _seen(b.own_pairs[~wide]))
+    def ask_counts(n):
+        def ask(batches):
+            for b in _rows(batches, n):
+                grams = b.grams[-1]
+                counted_here = None if n == 1 else _seen(grams.own[~grams.wide])
+                yield from _ask(b.block, grams.keys[grams.wide], grams.own[grams.wide].astype(np.int32), bits, counted_here)
 
-    word_answers = exchange(blocks, ask_words, _count, _ANSWERS, "katz_words")
-    counted = attach(blocks, word_answers, words="totals", word_owned="owned")
-    pair_answers = exchange(counted, ask_pairs, _count, _ANSWERS, "katz_pairs")
-    words, pairs = Discounts(word_answers), Discounts(pair_answers)
-    counted = attach(counted, pair_answers, pairs="totals", pair_owned="owned")
+        return ask
 
-    def shares(b, totals, owned):
-        """What the pairs owned by a block take from each history: their own shares, and those of their second words."""
-        mine = owned & (totals > 0)
-        history, word = b.history[mine], b.word_totals
-        used = np.bincount(history, pairs(totals[mine]) / word[history], len(word))
-        return np.stack([used, np.bincount(history, words.share(word[b.word[mine]]), len(word))], axis=1)
+    def ask_weights(n):
+        def ask(batches):
+            for b in _rows(batches, n):
+                sums, asked = model.taken(b, n)
+                yield from _ask(b.block, b.grams[n - 2].keys[asked], sums[asked], bits)
 
-    def ask_backoff(batches):
-        for b in _rows(batches):
-            b.find_pairs()
-            yield from _ask(b.block, b.vocabulary[b.wide], shares(b, *b.pair_totals())[b.wide], bits)
+        return ask
 
-    weights = exchange(counted, ask_backoff, _backoff, _WEIGHTS, "katz_backoff")
+    for n in range(1, order + 1):
+        answers = exchange(blocks, ask_counts(n), _count, _ANSWERS, f"katz_counts_{n}")
+        model.discounts.append(Discounts(answers))
+        blocks = attach(blocks, answers, **{f"totals{n}": "totals", f"owners{n}": "owned"})
+        if n > 1:
+            weights = exchange(blocks, ask_weights(n), _backoff, _WEIGHTS, f"katz_weights_{n - 1}")
+            blocks = attach(blocks, weights, **{f"weights{n - 1}": "totals"})
 
     def score(batches):
-        for b in _rows(batches):
-            b.find_pairs()
-            word, (pair, owned) = b.word_totals, b.pair_totals()
-            weight = _weights(*shares(b, pair, owned).T)
-            weight[b.wide] = b.answer("weights", np.float64)
-            seen = pair > 0
-            single = np.log10(words.share(word))
-            scores = weight[b.history] + single[b.word]
-            scores[seen] = np.log10(pairs(pair[seen]) / word[b.history[seen]])
+        for b in _rows(batches, order):
+            words, word = model.discounts[0], b.grams[0].totals
             base = np.log10((word + 0.1) / (words.total + 0.1 * (words.distinct + 1)))
-            start = np.cumsum(b.counts) - b.counts
-            known = np.add.reduceat((word > 0)[b.tokens].astype(np.int64), start)
+            known = np.add.reduceat((word > 0)[b.tokens].astype(np.int64), b.start)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(b.row["ids"], pa.int64()), pa.array([not x for x in b.row["learn"]]),
-                    pa.array(b.counts.astype(np.int64)), pa.array(known), pa.array(np.full(len(start), words.total)),
-                    pa.array(np.add.reduceat(base[b.tokens], start)),
-                    pa.array(np.add.reduceat(scores[b.pair_at], start)),
+                    pa.array(b.counts.astype(np.int64)), pa.array(known), pa.array(np.full(len(b.start), words.total)),
+                    pa.array(np.add.reduceat(base[b.tokens], b.start)),
+                    pa.array(np.add.reduceat(model.scores(b), b.start)),
                 ],
                 names=_names(_SCORES),
             )
 
-    return attach(counted, weights, weights="totals").mapInArrow(score, _SCORES).withColumnRenamed("doc_id", key)
+    scores = written(blocks.mapInArrow(score, _SCORES), "katz_scores").withColumnRenamed("doc_id", key)
+    spark.sql(f"DROP TABLE {table}")
+    return scores
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

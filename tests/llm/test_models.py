@@ -44,35 +44,63 @@ def discounted(counts):
     return lambda c: kept.get(c, c - 0.5)
 
 
-@pytest.mark.parametrize("block_tokens", [100, 1 << 20])
-def test_scores_match_a_plain_katz_model(spark, block_tokens):
+class PlainKatz:
+    """The model as its definition has it, on lists of tokens."""
+
+    def __init__(self, texts, order, end):
+        self.end, self.counts = end, [Counter() for _ in range(order + 1)]
+        for tokens in texts:
+            for i in range(len(tokens)):
+                for n in range(1, min(order, i + 2) + 1):
+                    self.counts[n][self.gram(tokens, i, n)] += 1
+        self.less = [None, *map(discounted, self.counts[1:])]
+        self.total = sum(self.counts[1].values())
+        self.followers = defaultdict(list)
+        for counts in self.counts[2:]:
+            for gram in counts:
+                self.followers[gram[:-1]].append(gram)
+
+    def gram(self, tokens, i, n):
+        return tuple(([self.end] + tokens)[i + 2 - n : i + 2])
+
+    def p(self, gram):
+        n = len(gram)
+        count = self.counts[n][gram]
+        if n == 1:
+            return (self.less[1](count) if count else self.total - sum(map(self.less[1], self.counts[1].values()))) / self.total
+        if count:
+            return self.less[n](count) / self.counts[n - 1][gram[:-1]]
+        seen = self.followers[gram[:-1]]
+        return (1 - sum(map(self.p, seen))) / (1 - sum(self.p(g[1:]) for g in seen)) * self.p(gram[1:])
+
+
+@pytest.mark.parametrize("order, block_tokens", [(3, 100), (3, 1 << 20), (2, 100), (4, 900)])
+def test_scores_match_a_plain_katz_model(spark, order, block_tokens):
     texts = invented_texts(150, words=80) + odd_texts()
-    end = "</end>"
-    tokens = [words(t) + [end] for t in texts]
-    learn = [i for i in range(len(texts)) if i % 4]
-    single = Counter(w for i in learn for w in tokens[i])
-    double = Counter(p for i in learn for p in zip([end] + tokens[i][:-1], tokens[i]))
-    total, less, less2 = sum(single.values()), discounted(single), discounted(double)
-    unseen = 1 - sum(map(less, single.values())) / total
-    p = lambda w: less(single[w]) / total if w in single else unseen
-    used, covered = defaultdict(float), defaultdict(float)
-    for (h, w), c in double.items():
-        used[h] += less2(c) / single[h]
-        covered[h] += p(w)
-
-    def pair(h, w):
-        return less2(double[h, w]) / single[h] if (h, w) in double else (1 - used[h]) / (1 - covered[h]) * p(w)
-
-    assert math.isclose(sum(pair(end, w) for w in [*single, None]), 1)
+    texts += [" ".join(t.split()[:9]) for t in texts[:40] if t]
+    tokens = [words(t) + ["</end>"] for t in texts]
+    plain = PlainKatz([t for i, t in enumerate(tokens) if i % 4], order, "</end>")
+    single = Counter({g[0]: c for g, c in plain.counts[1].items()})
+    for history in [("</end>",), *list(plain.counts[order - 1])[:3]]:
+        if order == 2 or history[-1] != "</end>":
+            assert math.isclose(sum(plain.p((*history, w)) for w in [*single, None]), 1)
     docs = documents(spark, texts, extra=True).repartition(3)
-    rows = katz.score_texts(docs, F.col("doc_id") % 4 != 0, block_tokens=block_tokens, part_tokens=block_tokens).collect()
-    assert len(rows) == len(texts)
+    before = spark.catalog.listTables()
+    rows = katz.score_texts(docs, F.col("doc_id") % 4 != 0, order=order, block_tokens=block_tokens, part_tokens=block_tokens).collect()
+    assert len(rows) == len(texts) and spark.catalog.listTables() == before
+    known = {}
     for r in rows:
         t = tokens[r["doc_id"]]
-        assert (r["held_out"], r["n_tokens"], r["train_tokens"]) == (r["doc_id"] % 4 == 0, len(t), total)
+        assert (r["held_out"], r["n_tokens"], r["train_tokens"]) == (r["doc_id"] % 4 == 0, len(t), plain.total)
         assert r["n_known"] == sum(w in single for w in t)
-        assert math.isclose(r["score"], sum(math.log10(pair(*x)) for x in zip([end] + t[:-1], t)), abs_tol=1e-6)
-        base = sum(math.log10((single[w] + 0.1) / (total + 0.1 * (len(single) + 1))) for w in t)
+        score = 0
+        for i in range(len(t)):
+            gram = plain.gram(t, i, min(order, i + 2))
+            if gram not in known:
+                known[gram] = math.log10(plain.p(gram))
+            score += known[gram]
+        assert math.isclose(r["score"], score, abs_tol=1e-6)
+        base = sum(math.log10((single[w] + 0.1) / (plain.total + 0.1 * (len(single) + 1))) for w in t)
         assert math.isclose(r["base_score"], base, abs_tol=1e-6)
 
 
