@@ -41,7 +41,7 @@ GOOD_TURING = 5
 _KEY_BYTES = 6
 _END = seeds64(1, 7)[0]
 _BLOCKS = "block long, n_tokens long, ids array<long>, learn array<boolean>, counts array<int>, vocabulary binary, tokens binary"
-_ASKED = "block long, part int, keys binary, values binary, seen array<long>"
+_ASKED = "block long, part int, keys binary, values binary, seen array<long>, wanted binary"
 _ANSWERS = "block long, part int, totals binary, owned binary, seen array<long>"
 _WEIGHTS = "block long, part int, totals binary"
 _SCORES = (
@@ -168,16 +168,18 @@ def _seen(counts: np.ndarray) -> np.ndarray:
     return np.array([*low, np.count_nonzero(counts), counts.sum()], dtype=np.int64)
 
 
-def _ask(block: int, keys: np.ndarray, values: np.ndarray, bits: int, seen: np.ndarray | None = None):
-    """Send sorted keys, and a row of values for each, to the parts of a count table.
+def _ask(block: int, keys: np.ndarray, values: np.ndarray, bits: int, seen: np.ndarray | None = None,
+         wanted: np.ndarray | None = None, table: int = 0):
+    """Send sorted keys, and a row of values for each, to the parts of a table; tables have their parts one after another.
 
     ``seen`` describes entries that are counted already; the first part adds it to its own.
+    ``wanted`` marks the keys that need an answer, where not all do.
     """
     edges = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1)) if bits else [0, len(keys)]
     for part, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
         if b > a or (seen is not None and not part):
-            yield _row(_ASKED, block, part, pack_hashes(keys[a:b] << np.uint64(bits), _KEY_BYTES), _shut(values[a:b]),
-                       None if part else seen)
+            yield _row(_ASKED, block, (table << bits) + part, pack_hashes(keys[a:b] << np.uint64(bits), _KEY_BYTES), _shut(values[a:b]),
+                       None if part else seen, None if wanted is None else _shut(wanted[a:b]))
 
 
 def _grouped(table: pa.Table):
@@ -213,15 +215,17 @@ def _backoff(table: pa.Table) -> pa.Table:
     given = np.concatenate([_open(r["values"], np.float64) for r in rows]).reshape(-1, 2)
     used, covered = (np.bincount(number, x, n) for x in given.T)
     weights = _weights(used, covered)[number]
+    wanted = [_open(r["wanted"], bool) for r in rows]
     return pa.Table.from_batches(
-        _row(_WEIGHTS, r["block"], r["part"], _shut(weights[a:b])) for r, a, b in zip(rows, ends[:-1], ends[1:]))
+        _row(_WEIGHTS, r["block"], r["part"], _shut(weights[a:b][w])) for r, w, a, b in zip(rows, wanted, ends[:-1], ends[1:]))
 
 
 class Discounts:
     """Discounted counts, from how many entries occur once, twice, and so on."""
 
     def __init__(self, answers: DataFrame):
-        sums = answers.where("seen is not null").select(F.posexplode("seen")).groupBy("pos").agg(F.sum("col")).collect()
+        seen = answers.select(F.explode("answers.seen").alias("seen")).where("seen is not null").select(F.posexplode("seen"))
+        sums = seen.groupBy("pos").agg(F.sum("col")).collect()
         seen = [0] * (GOOD_TURING + 3)
         for pos, value in sums:
             seen[pos] = value
@@ -264,7 +268,7 @@ class Model:
         return discount(grams.totals) / np.maximum(block.grams[n - 2].totals[grams.history], 1)
 
     def taken(self, block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """What the n-grams that a block adds up take from each history, and which histories to ask the others about.
+        """What the n-grams that a block adds up take from each history, and whether it needs the weight from others.
 
         Each history has two sums: the shares of its n-grams, and those of their tails.
         """
@@ -274,17 +278,17 @@ class Model:
         own, tails = self.seen_shares(block, n)[mine], self.seen_shares(block, n - 1)[grams.tail[mine]]
         sums = np.stack([np.bincount(history, x, size) for x in (own, tails)], axis=1)
         backs_off = np.bincount(grams.history[grams.totals == 0], minlength=size) > 0
-        return sums, shorter.wide & (backs_off | (sums[:, 0] > 0))
+        return sums, shorter.wide & backs_off
 
     def scores(self, block: Block) -> np.ndarray:
         """The log10 probability of every token."""
         with np.errstate(divide="ignore"):
             found = np.log10(self.seen_shares(block, 1))
-        tokens = found[block.tokens]
+        tokens, answers = found[block.tokens], block.answer("weights", np.float64)
         for n, grams in enumerate(block.grams[1:], 2):
-            sums, asked = self.taken(block, n)
+            sums, wanted = self.taken(block, n)
             weights = _weights(*sums.T)
-            weights[asked] = block.answer(f"weights{n - 1}", np.float64)
+            weights[wanted], answers = np.split(answers, [np.count_nonzero(wanted)])
             seen = grams.totals > 0
             found = weights[grams.history] + found[grams.tail]
             found[seen] = np.log10(self.seen_shares(block, n)[seen])
@@ -308,22 +312,29 @@ def score_texts(
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("long"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    table = f"katz_blocks_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows.mapInArrow(_blocks(block_tokens), _BLOCKS).write.bucketBy(buckets, "block").option("compression", "zstd").option(
-        "path", fresh_output_dir(spark, "katz_blocks")).saveAsTable(table)
-    blocks = spark.table(table)
+    tables = []
+
+    def by_block(df, job):
+        """Write a table bucketed by block, so that no later step shuffles it again."""
+        tables.append(f"{job}_{uuid.uuid4().hex}")
+        df.write.bucketBy(buckets, "block").option("compression", "zstd").option("path", fresh_output_dir(spark, job)).saveAsTable(
+            tables[-1])
+        return spark.table(tables[-1])
+
+    blocks = by_block(rows.mapInArrow(_blocks(block_tokens), _BLOCKS), "katz_blocks")
     total = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     bits = (total // part_tokens).bit_length()
     model = Model()
 
-    def exchange(source, ask, answer, schema, job):
-        return written(source.mapInArrow(ask, _ASKED).groupBy("part").applyInArrow(answer, schema), job)
+    def exchange(ask, answer, schema, job):
+        """Ask the parts of a table, and keep the answers to each block as one list, in the order of the parts."""
+        answers = blocks.mapInArrow(ask, _ASKED).groupBy("part").applyInArrow(answer, schema)
+        columns = [c for c in answers.columns if c != "block"]
+        return by_block(answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("answers")), job)
 
-    def attach(source, answers, **columns):
-        """Give each block its answers, one list for each column, in the order of the parts."""
-        lists = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", *columns.values()))).alias("all"))
-        return source.join(lists.select("block", *(F.col(f"all.{c}").alias(n) for n, c in columns.items())), "block", "left")
+    def attach(answers, **columns):
+        return blocks.join(answers.select("block", *(F.col(f"answers.{c}").alias(n) for n, c in columns.items())), "block", "left")
 
     def ask_counts(n):
         def ask(batches):
@@ -334,21 +345,19 @@ def score_texts(
 
         return ask
 
-    def ask_weights(n):
-        def ask(batches):
-            for b in _rows(batches, n):
-                sums, asked = model.taken(b, n)
-                yield from _ask(b.block, b.grams[n - 2].keys[asked], sums[asked], bits)
-
-        return ask
+    def ask_weights(batches):
+        for b in _rows(batches, order):
+            for n in range(2, order + 1):
+                sums, wanted = model.taken(b, n)
+                shorter = b.grams[n - 2]
+                sent = wanted | (shorter.wide & (sums[:, 0] > 0))
+                yield from _ask(b.block, shorter.keys[sent], sums[sent], bits, wanted=wanted[sent], table=n - 2)
 
     for n in range(1, order + 1):
-        answers = exchange(blocks, ask_counts(n), _count, _ANSWERS, f"katz_counts_{n}")
-        model.discounts.append(Discounts(answers))
-        blocks = attach(blocks, answers, **{f"totals{n}": "totals", f"owners{n}": "owned"})
-        if n > 1:
-            weights = exchange(blocks, ask_weights(n), _backoff, _WEIGHTS, f"katz_weights_{n - 1}")
-            blocks = attach(blocks, weights, **{f"weights{n - 1}": "totals"})
+        counts = exchange(ask_counts(n), _count, _ANSWERS, f"katz_counts_{n}")
+        model.discounts.append(Discounts(counts))
+        blocks = attach(counts, **{f"totals{n}": "totals", f"owners{n}": "owned"})
+    blocks = attach(exchange(ask_weights, _backoff, _WEIGHTS, "katz_weights"), weights="totals")
 
     def score(batches):
         for b in _rows(batches, order):
@@ -366,7 +375,8 @@ def score_texts(
             )
 
     scores = written(blocks.mapInArrow(score, _SCORES), "katz_scores").withColumnRenamed("doc_id", key)
-    spark.sql(f"DROP TABLE {table}")
+    for table in tables:
+        spark.sql(f"DROP TABLE {table}")
     return scores
 
 
