@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from kernelcluster.operators.metrics import contingency, nmi_from_contingency
 from kernelcluster.plans.clustering_jobs import DEFAULTS, collection_params, fit_together, settled
-from kernelcluster.plans.kernel_jobs import sigma_median_heuristic
+from kernelcluster.plans.kernel_jobs import median_distances
 from kernelcluster.plans.vector_store import usable_vectors
 from kernelcluster.sources.tables import cut_lineage, fresh_output_dir, read_table
 
 
-def _median_widths(spark: SparkSession, tables_dir: str) -> dict:
+def _median_widths(usable: DataFrame) -> dict:
     """Median landmark distance per collection (one row each), where it is above 0."""
-    found = sigma_median_heuristic(spark, tables_dir).where("median_distance > 0")
+    found = median_distances(usable).where("median_distance > 0")
     return {r["collection_id"]: r["median_distance"] for r in found.collect()}
 
 
@@ -46,7 +46,7 @@ def kernel_kmeans_tune(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or fresh_output_dir(spark, "kernel_kmeans_tune")
     collections = read_table(spark, tables_dir, "collections")
     usable, counts = _usable_and_counts(spark, tables_dir)
-    widths = _median_widths(spark, tables_dir)
+    widths = _median_widths(usable)
     runs = {}
     for size in sketch_sizes:
         for cid, params in collection_params(collections, counts, size, DEFAULTS["sigma"], seed).items():
@@ -101,7 +101,7 @@ def kernel_kmeans_stability(spark: SparkSession, tables_dir: str, seeds: tuple =
     """
     collections = read_table(spark, tables_dir, "collections")
     usable, counts = _usable_and_counts(spark, tables_dir)
-    widths = _median_widths(spark, tables_dir)
+    widths = _median_widths(usable)
     params = collection_params(collections, counts, sketch_size, DEFAULTS["sigma"], seeds[0])
     runs = {}
     for cid, p in params.items():
