@@ -1,18 +1,19 @@
 """The main directions of sparse rows with any number of features, such as words.
 
 The Gram matrix of so wide a matrix X cannot be formed, and not even one
-direction may fit into a task. So rows stay together in blocks of bounded size,
-and a product with X X^T is an exchange: every block multiplies its rows, Spark
-adds up what the blocks say about each feature, and every block gets the sums
-of its own features back. Features that only one block has never leave it.
+direction over all features may fit into a task. But most features are rare,
+and say little about directions that many rows share. So the search uses common
+features only: their number depends on how long rows are, not on how many there
+are. Each product with X^T X then is one pass over blocks of rows, from which
+every task sends one sum.
 
 A few such products of random vectors span a block Krylov space, in which the
-largest singular values are close to the true ones. All else is arithmetic on
-matrices of a hundred or so rows.
-
-Most words are rare, and say little about directions that many rows share. So
-the search exchanges sums of common features only, and a last product takes in
-all of them. On prose that costs less than a thousandth of a singular value.
+largest singular values are close to the true ones. A last product takes in all
+features: every block says what its rows add to the weights of its features,
+Spark adds that up, and every block gets the weights of its features back.
+These weights travel as half-precision numbers with a scale for each feature.
+They are rounded before anything is derived from them, so that stored weights
+and coordinates agree to full precision.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -38,6 +38,8 @@ SPARE = 8
 TOLERANCE = 1e-11
 # The search begins with the features that at least one row in so many has.
 COMMON = 1000
+# Features per row of the sums that tasks send.
+SLICE = 4096
 
 
 class Directions(NamedTuple):
@@ -96,15 +98,10 @@ def _packer(unit: bool):
 class _Block:
     """Some rows of X, over the features that they have."""
 
-    def __init__(self, table: pa.Table):
-        def numbers(name):
-            return pc.list_flatten(table[name].combine_chunks()).to_numpy(zero_copy_only=False)
-
-        self.number = table["block"][0].as_py()
-        self.rows, self.cols, self.entries = map(numbers, ("rows", "cols", "entries"))
-        # Features that other blocks have too, and how many rows have each.
-        self.shared, self.held = map(numbers, ("shared", "shared_held"))
-        self.ids, self.features = (pc.list_flatten(table[c].combine_chunks()) for c in ("ids", "features"))
+    def __init__(self, row: dict):
+        self.number = row["block"].as_py()
+        self.rows, self.cols, self.entries = (row[c].values.to_numpy(zero_copy_only=False) for c in ("rows", "cols", "entries"))
+        self.ids, self.features = row["ids"].values, row["features"].values
 
     def times(self, w: np.ndarray) -> np.ndarray:
         """X w"""
@@ -120,39 +117,52 @@ class _Block:
             out[:, j] = np.bincount(to, weights=self.entries * x[of, j], minlength=size)
         return out
 
-    def common(self, least: float) -> np.ndarray:
-        return self.shared[self.held >= least]
+    def only(self, names: pa.Array) -> tuple["_Block", np.ndarray]:
+        """The block without other features than ``names``, and the place in ``names`` of those it has."""
+        at = pc.index_in(self.features, names)
+        has = at.is_valid().to_numpy(zero_copy_only=False)
+        part, keep = _Block.__new__(_Block), has[self.cols]
+        part.number, part.ids, part.features = self.number, self.ids, self.features.filter(pa.array(has))
+        part.rows, part.cols, part.entries = self.rows[keep], (np.cumsum(has) - 1)[self.cols[keep]], self.entries[keep]
+        return part, at.drop_null().to_numpy()
+
+
+def _blocks(batches):
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield _Block({c: batch[c][i] for c in batch.schema.names})
+
 
-    def report(self, vectors: np.ndarray, places: np.ndarray, sums: np.ndarray) -> pa.Table:
-        """One row with the block's part of some vectors and of their Gram matrix, and one with the ``sums`` of each feature in ``places``."""
-        m = len(places)
-        return pa.table({
-            "block": pa.array([self.number] * (m + 1), pa.int64()),
-            "vectors": pa.concat_arrays([_one(pa.array(vectors.reshape(-1))), pa.nulls(m, pa.list_(pa.float64()))]),
-            "gram": pa.concat_arrays([_one(pa.array((vectors.T @ vectors).reshape(-1))), pa.nulls(m, pa.list_(pa.float64()))]),
-            "feature": pa.concat_arrays([pa.nulls(1, self.features.type), self.features.take(pa.array(places))]),
-            **{c: pa.array(np.r_[0.0, sums[places, j]]) for j, c in enumerate(_columns(sums.shape[1]))}})
+def _binary(rows: np.ndarray) -> pa.Array:
+    """Each row of a matrix of bytes as one binary value."""
+    rows = np.ascontiguousarray(rows)
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(rows)])
 
 
-def _vectors(told: pa.Table, rows: int) -> np.ndarray:
-    told = told.filter(pc.is_valid(told["vectors"]))
-    return pc.list_flatten(told["vectors"].combine_chunks()).to_numpy().reshape(rows, -1)
+def _short(w: np.ndarray) -> np.ndarray:
+    """Rows of numbers as bytes: a scale and half-precision parts of it."""
+    scale = np.abs(w).max(axis=1, keepdims=True).astype(np.float32)
+    parts = (w / np.where(scale > 0, scale, 1.0)).astype(np.float16)
+    return np.concatenate([scale.view(np.uint8), parts.view(np.uint8)], axis=1)
 
 
-def _put(w: np.ndarray, told: pa.Table, scale: np.ndarray) -> np.ndarray:
-    """Replace the block's own sums by those of all blocks, where there are any."""
-    told = told.filter(pc.is_valid(told["place"]))
-    w[told["place"].to_numpy()] = np.stack([told[c].to_numpy() for c in _columns(len(scale))], axis=1) @ scale
-    return w
+def _long(rows: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(rows[:, 4:]).view(np.float16).astype(np.float64) * np.ascontiguousarray(rows[:, :4]).view(np.float32)
 
 
-def _columns(n: int) -> list:
-    return [f"c{j}" for j in range(n)]
+def _bytes(column, width: int) -> np.ndarray:
+    """The rows that ``_short`` made of ``width`` numbers each."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 4 + 2 * width)
 
 
-def _total(steps: DataFrame, size: int) -> np.ndarray:
-    """Sum of the Gram matrices of all blocks, ``size`` wide."""
-    cells = steps.where("gram is not null").select(F.posexplode("gram").alias("at", "x")).groupBy("at").agg(F.sum("x").alias("x"))
+def _gram(x: np.ndarray) -> pa.Array:
+    return _one(pa.array((x.T @ x).reshape(-1)))
+
+
+def _total(parts: DataFrame, size: int) -> np.ndarray:
+    """Sum of the Gram matrices of all parts, ``size`` wide."""
+    cells = parts.where("gram is not null").select(F.posexplode("gram").alias("at", "x")).groupBy("at").agg(F.sum("x").alias("x"))
     out = np.zeros(size * size)
     for r in cells.collect():
         out[r["at"]] = r["x"]
@@ -166,84 +176,78 @@ def _inverse_root(gram: np.ndarray) -> np.ndarray:
     return q[:, keep] / np.sqrt(lam[keep])
 
 
-class _Exchange:
-    """Blocks of rows, and the features they share."""
-
-    def __init__(self, rows: DataFrame, unit: bool):
-        kinds = dict(rows.dtypes)
-        self.id_kind, self.kind = kinds["id"], kinds["features"][6:-1]
-        given = rows.select(*(c for c in ("id", "features", "values") if c in kinds)).where("features is not null")
-        packed = cut_lineage(given.mapInArrow(_packer(unit), (
-            f"block long, ids array<{self.id_kind}>, features array<{self.kind}>, rows array<int>, cols array<int>, "
-            "entries array<double>, held array<long>, longest double")))
-        self.rows, self.longest = packed.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0)), F.coalesce(F.max("longest"), F.lit(0.0))).first()
-        named = packed.select("block", F.posexplode(F.arrays_zip("features", "held")).alias("place", "of"))
-        named = named.groupBy(F.col("of.features").alias("feature")).agg(
-            F.collect_list(F.struct("block", "place")).alias("at"), F.sum("of.held").alias("held"))
-        self.shared = cut_lineage(named.where("size(at) > 1"))
-        places = self.shared.select(F.inline("at"), "held").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "held"))).alias("s"))
-        nothing = F.expr("cast(array() as array<struct<place:int,held:long>>)")
-        blocks = packed.drop("held", "longest").join(places, "block", "left").withColumn("s", F.coalesce("s", nothing))
-        blocks = blocks.select("*", F.col("s.place").alias("shared"), F.col("s.held").alias("shared_held")).drop("s")
-        # Dealt out once: each product then moves sums only, not the rows.
-        self.blocks = cut_lineage(blocks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block"))
-
-    def schema(self, columns: int) -> str:
-        return f"block long, vectors array<double>, gram array<double>, feature {self.kind}" + "".join(f", {c} double" for c in _columns(columns))
-
-    def start(self, work, columns: int) -> DataFrame:
-        return cut_lineage(self.blocks.groupBy("block").applyInArrow(work, self.schema(columns)))
-
-    def step(self, work, columns: int, vectors: DataFrame, sums: DataFrame | None = None) -> DataFrame:
-        """``work(block, what it is told)``: its part of the vectors, and the sums of its features over all blocks."""
-        told = vectors.where("vectors is not null").select("block", "vectors")
-        if sums is not None:
-            told = sums.join(self.shared, "feature").select(F.inline("at"), *(c for c in sums.columns if c != "feature")).unionByName(
-                told, allowMissingColumns=True)
-        return cut_lineage(self.blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(work, self.schema(columns)))
-
-
-def _summed(steps: DataFrame, columns: int) -> DataFrame:
-    return steps.where("feature is not null").groupBy("feature").agg(*(F.sum(c).alias(c) for c in _columns(columns)))
-
-
-def _search(data: _Exchange, wide: int, products: int, least: float):
-    """Krylov vectors of X X^T, where features in fewer than ``least`` rows count within a block only.
-
-    Returns the steps, the matrices that make the vectors K and X X^T K from
-    what the last step holds, and its Gram matrix.
-    """
-    def start(table: pa.Table) -> pa.Table:
-        block = _Block(table)
-        # Every feature has the same random signs in all blocks.
-        bits = pd.util.hash_array(block.features.to_numpy(zero_copy_only=False), categorize=False)
-        signs = ((bits[:, None] >> np.arange(wide, dtype=np.uint64)) & np.uint64(1)) * 2.0 - 1.0
-        y = block.times(signs)
-        return block.report(y, block.common(least), block.back(y))
-
-    def product(scale: np.ndarray, first: int):
-        def work(table: pa.Table, told: pa.Table) -> pa.Table:
-            block = _Block(table)
-            before = _vectors(told, len(block.ids))
-            y = block.times(_put(block.back(before[:, first:] @ scale), told, scale))
-            return block.report(np.concatenate([before, y], axis=1), block.common(least), block.back(y))
-
-        return work
-
-    steps = data.start(start, wide)
-    edges, scales = [0, wide], []
-    for _ in range(products):
-        gram, first = _total(steps, edges[-1]), edges[-2]
-        scale = _inverse_root(gram[first:, first:])
-        if not scale.size:
+def _product(blocks: DataFrame, names: pa.Array, w: np.ndarray) -> np.ndarray:
+    """X^T X w over the features ``names``."""
+    def work(batches):
+        total = np.zeros(w.shape)
+        for block in _blocks(batches):
+            part, at = block.only(names)
+            total[at] += part.back(part.times(w[at]))
+        for first in range(0, len(total), SLICE):
+            yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([total[first : first + SLICE].tobytes()])], names=["first", "sums"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer()) for x in table["sums"])
+        return pa.table({"first": table["first"][:1], "sums": [total.tobytes()]})
+
+    schema = "first long, sums binary"
+    sums = blocks.select("block", "ids", "features", "rows", "cols", "entries").mapInArrow(work, schema).groupBy("first").applyInArrow(add, schema)
+    out = np.zeros(w.shape)
+    for r in sums.collect():
+        out[r["first"] : r["first"] + SLICE] = np.frombuffer(r["sums"]).reshape(-1, w.shape[1])
+    return out
+
+
+def _search(blocks: DataFrame, names: pa.Array, wide: int, products: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest ``count`` squared singular values over the features ``names``, and their directions."""
+    w = np.random.RandomState(0).choice([-1.0, 1.0], (len(names), min(wide, len(names))))
+    before, after = [], []
+    for _ in range(products + 1):
+        w = w @ _inverse_root(w.T @ w)
+        if not w.size:
             break
-        steps = data.step(product(scale, first), scale.shape[1], steps, _summed(steps, len(scale)))
-        scales.append(scale)
-        edges.append(edges[-1] + scale.shape[1])
-    before, after = np.zeros((edges[-1], edges[-1] - wide)), np.eye(edges[-1])[:, wide:]
-    for scale, a, b, c in zip(scales, edges, edges[1:], edges[2:]):
-        before[a:b, b - wide : c - wide] = scale
-    return steps, before, after, _total(steps, edges[-1])
+        before.append(w)
+        w = _product(blocks, names, w)
+        after.append(w)
+    if not before:
+        return np.zeros(0), np.zeros((len(names), 0))
+    before, after = np.concatenate(before, axis=1), np.concatenate(after, axis=1)
+    free = _inverse_root(before.T @ before)
+    squares, q = _largest(free.T @ (before.T @ after) @ free, count)
+    return squares, before @ (free @ q)
+
+
+def _meet(width: int):
+    """From what blocks say about features, sorted by feature: the sum, once with its name and once for each block if there are several."""
+    def rows(held: pa.Table):
+        names = held["feature"].combine_chunks()
+        codes = names.dictionary_encode().indices.to_numpy()
+        starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+        counts = np.diff(np.r_[starts, len(codes)])
+        sums = _short(np.add.reduceat(_long(_bytes(held["sums"], width)), starts, axis=0))
+        several = np.repeat(counts > 1, counts)
+        first = np.isin(np.arange(len(codes)), starts)
+        keep = several | first
+        return pa.RecordBatch.from_arrays(
+            [pa.array(held["block"].to_numpy()[keep], mask=~several[keep]), pa.array(held["place"].to_numpy()[keep]),
+             pc.if_else(pa.array(first[keep]), names.filter(pa.array(keep)), pa.scalar(None, names.type)),
+             _binary(np.repeat(sums, counts, axis=0)[keep])], names=["block", "place", "feature", "sums"])
+
+    def meet(batches):
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            held = pa.concat_tables([*([held] if held else []), pa.Table.from_batches([batch])])
+            # The last feature may go on in the next batch.
+            ends = pc.index(held["feature"], held["feature"][-1]).as_py()
+            if ends:
+                yield rows(held.slice(0, ends))
+                held = held.slice(ends)
+        if held:
+            yield rows(held)
+
+    return meet
 
 
 def _largest(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -262,60 +266,79 @@ def top_directions(rows: DataFrame, rank: int = 20, unit: bool = False, products
     there are fewer directions if the rows span no more. Rows with the same
     ``id`` stay rows of their own.
     """
-    data = _Exchange(rows, unit)
-    least = data.rows / COMMON
+    kinds = dict(rows.dtypes)
+    id_kind, kind = kinds["id"], kinds["features"][6:-1]
+    given = rows.select(*(c for c in ("id", "features", "values") if c in kinds)).where("features is not null")
+    blocks = cut_lineage(given.mapInArrow(_packer(unit), (
+        f"block long, ids array<{id_kind}>, features array<{kind}>, rows array<int>, cols array<int>, "
+        "entries array<double>, held array<long>, longest double")))
+    number, longest = blocks.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0)), F.coalesce(F.max("longest"), F.lit(0.0))).first()
+    held = blocks.select(F.explode(F.arrays_zip("features", "held")).alias("of")).groupBy(F.col("of.features").alias("feature")).agg(
+        F.sum("of.held").alias("held"))
+    least = number / COMMON
     while True:
-        steps, before, after, gram = _search(data, rank + SPARE, products, least)
-        free = _inverse_root(before.T @ gram @ before)
-        squares, q = _largest(free.T @ (before.T @ gram @ after) @ free, rank + 2)
+        names = held.where(F.col("held") >= least).select("feature").toArrow()["feature"].combine_chunks()
+        squares, found = _search(blocks, names, rank + SPARE, products, rank + 2)
         # As many rows of this length at least make up the weakest direction, so their features are in as many rows.
-        enough = squares[rank - 1] / data.longest if len(squares) >= rank else 0.0
+        enough = squares[rank - 1] / longest if len(squares) >= rank else 0.0
         if least <= max(enough, 1.0):
             break
-        least = enough / 2
-    found, width = before @ free @ q, q.shape[1]
+        least = max(enough, least / 10) / 2
+    width = found.shape[1]
     if not width:
         nothing = F.expr("cast(array() as array<double>)")
-        return Directions(data.shared.select("feature", nothing.alias("weights")).limit(0),
-                          data.blocks.select(F.explode("ids").alias("id"), nothing.alias("coords")), squares)
-
-    def ask(table: pa.Table, told: pa.Table) -> pa.Table:
-        block = _Block(table)
-        u = _vectors(told, len(block.ids)) @ found
-        return block.report(u, block.shared, block.back(u))
+        return Directions(held.select("feature", nothing.alias("weights")).limit(0),
+                          blocks.select(F.explode("ids").alias("id"), nothing.alias("coords")), squares)
+    found = found / squares
+
+    def weights(block: _Block) -> np.ndarray:
+        part, at = block.only(names)
+        return _short(block.back(part.times(found[at])))
+
+    def ask(batches):
+        for block in _blocks(batches):
+            sums = weights(block)
+            for at in range(0, len(sums), 1 << 16):
+                part = sums[at : at + (1 << 16)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(part), block.number)), pa.array(np.arange(at, at + len(part), dtype=np.int32)),
+                     block.features.slice(at, len(part)), _binary(part)], names=["block", "place", "feature", "sums"])
 
     def answer(table: pa.Table, told: pa.Table) -> pa.Table:
-        block = _Block(table)
-        u = _vectors(told, len(block.ids))
-        w = _put(block.back(u), told, np.eye(width))
-        alone = np.setdiff1d(np.arange(len(w)), block.shared)
-        return block.report(np.concatenate([u, block.times(w)], axis=1), alone, w)
-
-    asked = data.step(ask, width, steps)
-    sums = cut_lineage(_summed(asked, width))
-    answered = data.step(answer, width, asked, sums)
-    # With N = X X^T U, directions are v = X^T U c; v'v = c'U'N c and |X v| = |N c|.
-    gram = _total(answered, 2 * width)
-    free = _inverse_root((gram[:width, width:] + gram[width:, :width]) / 2)
-    squares, q = _largest(free.T @ gram[width:, width:] @ free, rank)
+        block = _Block({c: table[c][0] for c in table.column_names})
+        w = weights(block)
+        if len(told):
+            w[told["place"].to_numpy()] = _bytes(told["sums"], width)
+        y = block.times(_long(w))
+        return pa.table({"ids": _one(block.ids), "placed": _one(pa.array(y.reshape(-1))), "gram": _gram(y)})
+
+    def lengths(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([_gram(_long(_bytes(batch["sums"], width)))], names=["gram"])
+
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = f"block long, place int, feature {kind}, sums binary"
+    of_rows = blocks.select("block", "ids", "features", "rows", "cols", "entries")
+    met = cut_lineage(of_rows.mapInArrow(ask, schema).repartition(parts, "feature").sortWithinPartitions("feature").mapInArrow(_meet(width), schema))
+    told = met.where("block is not null").select("block", "place", "sums")
+    answered = cut_lineage(of_rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+        answer, f"ids array<{id_kind}>, placed array<double>, gram array<double>"))
+    named = met.where("feature is not null").select("feature", "sums")
+    free = _inverse_root(_total(named.mapInArrow(lengths, "gram array<double>"), width))
+    squares, q = _largest(free.T @ _total(answered, width) @ free, rank)
     turn = free @ q
 
     def turned(batches):
         for batch in batches:
-            w = np.stack([batch[c].to_numpy() for c in _columns(width)], axis=1) @ turn
-            yield pa.RecordBatch.from_arrays([batch["feature"], _rows(w)], names=["feature", "weights"])
-
-    def placed(table: pa.Table, told: pa.Table) -> pa.Table:
-        ids = pc.list_flatten(table["ids"].combine_chunks())
-        return pa.table({"id": ids, "coords": _rows(_vectors(told, len(ids))[:, width:] @ turn)})
-
-    own = answered.where("feature is not null").select(sums.columns)
-    told = answered.where("vectors is not null").select("block", "vectors")
-    return Directions(
-        sums.union(own).mapInArrow(turned, f"feature {data.kind}, weights array<double>"),
-        data.blocks.select("block", "ids").groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
-            placed, f"id {data.id_kind}, coords array<double>"),
-        np.sqrt(squares))
+            yield pa.RecordBatch.from_arrays([batch["feature"], _rows(_long(_bytes(batch["sums"], width)) @ turn)], names=["feature", "weights"])
+
+    def placed(batches):
+        for batch in batches:
+            for ids, y in zip(batch["ids"], batch["placed"]):
+                yield pa.RecordBatch.from_arrays([ids.values, _rows(y.values.to_numpy().reshape(-1, width) @ turn)], names=["id", "coords"])
+
+    return Directions(named.mapInArrow(turned, f"feature {kind}, weights array<double>"),
+                      answered.select("ids", "placed").mapInArrow(placed, f"id {id_kind}, coords array<double>"), np.sqrt(squares))
 
 
 def _rows(matrix: np.ndarray) -> pa.Array:

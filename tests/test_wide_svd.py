@@ -84,3 +84,15 @@ def test_topic_space_matches_numpy(spark, data_root, tmp_path, tables):
     if len(found) == len(counts):
         for r in topic_jobs.place_documents(docs, weights).collect():
             assert np.allclose(r["coords"], found[r["doc_id"]][0], atol=1e-9)
+
+
+def test_rows_are_sent_once(spark, monkeypatch):
+    """The search reads the rows where they are; only the last product groups them with the weights of their features."""
+    frame, sent = type(spark.range(1)), []
+    group = frame.groupBy
+    monkeypatch.setattr(frame, "groupBy", lambda df, *by: sent.append(bool(by) and "entries" in df.columns) or group(df, *by))
+    monkeypatch.setattr(wide_svd, "BLOCK_ENTRIES", 40)
+    x = np.random.RandomState(1).rand(40, 12)
+    found = top_directions(sparse(spark, x).repartition(2), 3)
+    assert np.allclose(found.singular_values, np.linalg.svd(x, compute_uv=False)[:3], rtol=1e-4)
+    assert found.placed.count() == 40 and sum(sent) == 1
