@@ -22,6 +22,7 @@ import uuid
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
@@ -67,15 +68,20 @@ def _open(data: bytes, kind) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
+def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of every hash, and the distinct hashes. Numbers follow the order in which hashes first occur."""
+    return pd.factorize(hashes)
+
+
 def _blocks(block_tokens: int):
-    """Join documents to blocks: word hashes become numbers in a sorted vocabulary of the block."""
+    """Join documents to blocks: word hashes become numbers in a vocabulary of the block."""
 
     def work(batches):
         task, made, held = TaskContext.get().partitionId(), 0, []
 
         def block():
             ids, learn, counts, tokens = (np.concatenate(x) for x in zip(*held))
-            vocabulary, tokens = np.unique(tokens, return_inverse=True)
+            tokens, vocabulary = _numbered(tokens)
             return _row(_BLOCKS, (task << 32) + made, len(tokens), ids, learn, counts, vocabulary.tobytes(),
                         _shut(tokens.astype(np.int32)))
 
@@ -98,9 +104,18 @@ def _blocks(block_tokens: int):
     return work
 
 
+def _by_part(keys: np.ndarray, chosen: np.ndarray, bits: int) -> np.ndarray:
+    """Where the chosen keys are, in the order in which they are sent: by the part of a table, which is the first ``bits`` of a key."""
+    places = np.flatnonzero(chosen)
+    if not bits:
+        return places
+    parts = (keys[places] >> np.uint64(64 - bits)).astype(np.min_scalar_type((1 << bits) - 1))
+    return places[np.argsort(parts, kind="stable")]
+
+
 @dataclass
 class Grams:
-    """The distinct n-grams of a block, in the order of their hashes. Words have neither history nor tail."""
+    """The distinct n-grams of a block, in the order in which they first occur. Words have neither history nor tail."""
 
     keys: np.ndarray
     at: np.ndarray  # which n-gram ends at each token, -1 where the text has too few before it
@@ -111,15 +126,15 @@ class Grams:
     totals: np.ndarray | None = None  # counts in all training texts
     owned: np.ndarray | None = None  # whether this block is the one that adds it up
 
-    def take_counts(self, totals: np.ndarray, owners: np.ndarray) -> None:
-        asked, self.totals, self.owned = self.wide.copy(), self.own.copy(), np.ones(len(self.own), dtype=bool)
+    def take_counts(self, totals: np.ndarray, owners: np.ndarray, bits: int) -> None:
+        asked, self.totals, self.owned = _by_part(self.keys, self.wide, bits), self.own.copy(), np.ones(len(self.own), dtype=bool)
         self.totals[asked], self.owned[asked], self.wide[asked] = totals, owners > 0, owners < 2
 
 
 class Block:
     """The tokens of some documents, and their n-grams of up to ``order`` words. All but the longest must have been counted."""
 
-    def __init__(self, row: dict, order: int):
+    def __init__(self, row: dict, order: int, bits: int):
         self.row, self.block = row, row["block"]
         self.counts = np.array(row["counts"])
         self.start = np.cumsum(self.counts) - self.counts
@@ -133,21 +148,22 @@ class Block:
             if n > 1:
                 self.grams.append(self._longer(self.grams[-1], n))
             if f"totals{n}" in row:
-                self.grams[-1].take_counts(self.answer(f"totals{n}", np.int64), self.answer(f"owners{n}", np.uint8))
+                self.grams[-1].take_counts(self.answer(f"totals{n}", np.int64), self.answer(f"owners{n}", np.uint8), bits)
 
     def _longer(self, shorter: Grams, n: int) -> Grams:
+        # The end of the text before, or of the last one, stands for the start of a text.
         before = np.roll(shorter.at, 1)
-        if n == 2:
-            # The end of the text before stands for the start of a text.
-            before[self.start] = np.searchsorted(self.vocabulary, _END)
         valid = np.flatnonzero(self.place >= n - 2)
         hashes = shorter.keys[before[valid]]
         hashes *= np.uint64(0xD6E8FEB86659FD93)
         hashes += self.vocabulary[self.tokens[valid]]
-        keys, first, found = np.unique(mix64(hashes), return_index=True, return_inverse=True)
+        hashes = mix64(hashes)
+        found, keys = _numbered(hashes)
         at = np.full(len(self.tokens), -1, dtype=np.int32)
         at[valid] = found
-        history, tail = before[valid[first]], shorter.at[valid[first]]
+        place = np.empty(len(keys), dtype=np.int32)
+        place[found] = valid
+        history, tail = before[place], shorter.at[place]
         # Where no other block has a part of an n-gram, none has the whole.
         return Grams(keys, at, history, tail, np.bincount(found[self.learn[valid]], minlength=len(keys)),
                      shorter.wide[history] & shorter.wide[tail])
@@ -156,10 +172,10 @@ class Block:
         return np.concatenate([np.empty(0, kind), *(_open(x, kind) for x in self.row[name] or ())])
 
 
-def _rows(batches, order: int):
+def _rows(batches, order: int, bits: int):
     for batch in batches:
         for i in range(len(batch)):
-            yield Block({n: batch.column(n)[i].as_py() for n in batch.schema.names}, order)
+            yield Block({n: batch.column(n)[i].as_py() for n in batch.schema.names}, order, bits)
 
 
 def _seen(counts: np.ndarray) -> np.ndarray:
@@ -170,7 +186,7 @@ def _seen(counts: np.ndarray) -> np.ndarray:
 
 def _ask(block: int, keys: np.ndarray, values: np.ndarray, bits: int, seen: np.ndarray | None = None,
          wanted: np.ndarray | None = None, table: int = 0):
-    """Send sorted keys, and a row of values for each, to the parts of a table; tables have their parts one after another.
+    """Send keys in the order of ``_by_part``, and a row of values for each, to a table; tables have their parts one after another.
 
     ``seen`` describes entries that are counted already; the first part adds it to its own.
     ``wanted`` marks the keys that need an answer, where not all do.
@@ -186,8 +202,9 @@ def _grouped(table: pa.Table):
     """All keys of one part: ``(rows, number of each key, number of keys, first of each, ends of the rows)``."""
     rows = table.sort_by("block").to_pylist()
     keys = [unpack_hashes(r["keys"], _KEY_BYTES) for r in rows]
-    _, first, number = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    return rows, number, len(first), first, np.cumsum([0, *map(len, keys)])
+    number, distinct = _numbered(np.concatenate(keys))
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(number), prepend=-1))
+    return rows, number, len(distinct), first, np.cumsum([0, *map(len, keys)])
 
 
 def _count(table: pa.Table) -> pa.Table:
@@ -280,7 +297,7 @@ class Model:
         backs_off = np.bincount(grams.history[grams.totals == 0], minlength=size) > 0
         return sums, shorter.wide & backs_off
 
-    def scores(self, block: Block) -> np.ndarray:
+    def scores(self, block: Block, bits: int) -> np.ndarray:
         """The log10 probability of every token."""
         with np.errstate(divide="ignore"):
             found = np.log10(self.seen_shares(block, 1))
@@ -288,7 +305,8 @@ class Model:
         for n, grams in enumerate(block.grams[1:], 2):
             sums, wanted = self.taken(block, n)
             weights = _weights(*sums.T)
-            weights[wanted], answers = np.split(answers, [np.count_nonzero(wanted)])
+            asked = _by_part(block.grams[n - 2].keys, wanted, bits)
+            weights[asked], answers = np.split(answers, [len(asked)])
             seen = grams.totals > 0
             found = weights[grams.history] + found[grams.tail]
             found[seen] = np.log10(self.seen_shares(block, n)[seen])
@@ -338,19 +356,20 @@ def score_texts(
 
     def ask_counts(n):
         def ask(batches):
-            for b in _rows(batches, n):
+            for b in _rows(batches, n, bits):
                 grams = b.grams[-1]
                 counted_here = None if n == 1 else _seen(grams.own[~grams.wide])
-                yield from _ask(b.block, grams.keys[grams.wide], grams.own[grams.wide].astype(np.int32), bits, counted_here)
+                sent = _by_part(grams.keys, grams.wide, bits)
+                yield from _ask(b.block, grams.keys[sent], grams.own[sent].astype(np.int32), bits, counted_here)
 
         return ask
 
     def ask_weights(batches):
-        for b in _rows(batches, order):
+        for b in _rows(batches, order, bits):
             for n in range(2, order + 1):
                 sums, wanted = model.taken(b, n)
                 shorter = b.grams[n - 2]
-                sent = wanted | (shorter.wide & (sums[:, 0] > 0))
+                sent = _by_part(shorter.keys, wanted | (shorter.wide & (sums[:, 0] > 0)), bits)
                 yield from _ask(b.block, shorter.keys[sent], sums[sent], bits, wanted=wanted[sent], table=n - 2)
 
     for n in range(1, order + 1):
@@ -360,7 +379,7 @@ def score_texts(
     blocks = attach(exchange(ask_weights, _backoff, _WEIGHTS, "katz_weights"), weights="totals")
 
     def score(batches):
-        for b in _rows(batches, order):
+        for b in _rows(batches, order, bits):
             words, word = model.discounts[0], b.grams[0].totals
             base = np.log10((word + 0.1) / (words.total + 0.1 * (words.distinct + 1)))
             known = np.add.reduceat((word > 0)[b.tokens].astype(np.int64), b.start)
@@ -369,7 +388,7 @@ def score_texts(
                     pa.array(b.row["ids"], pa.int64()), pa.array([not x for x in b.row["learn"]]),
                     pa.array(b.counts.astype(np.int64)), pa.array(known), pa.array(np.full(len(b.start), words.total)),
                     pa.array(np.add.reduceat(base[b.tokens], b.start)),
-                    pa.array(np.add.reduceat(model.scores(b), b.start)),
+                    pa.array(np.add.reduceat(model.scores(b, bits), b.start)),
                 ],
                 names=_names(_SCORES),
             )

@@ -1,6 +1,7 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from texts import documents, invented_texts, odd_texts, words
@@ -104,5 +105,21 @@ def test_scores_match_a_plain_katz_model(spark, order, block_tokens):
         assert math.isclose(r["base_score"], base, abs_tol=1e-6)
 
 
+def test_numbers_follow_first_occurrence():
+    numbers, distinct = katz._numbered(np.array([9, 3, 9, 5, 3], dtype=np.uint64))
+    assert (numbers.tolist(), distinct.tolist()) == ([0, 1, 0, 2, 1], [9, 3, 5])
+    numbers, distinct = katz._numbered(np.empty(0, dtype=np.uint64))
+    assert (len(numbers), len(distinct)) == (0, 0)
+
+
+def test_repeated_ids_are_scored_each_time(spark):
+    texts = [(1, "a b c"), (1, "a b c"), (0, "a b"), (2, None), (2, "c b a")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = katz.score_texts(docs, F.col("doc_id") == 1).collect()
+    found = sorted((r["doc_id"], r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) for r in rows)
+    assert found == [(0, True, 3, 3, 8), (1, False, 4, 4, 8), (1, False, 4, 4, 8), (2, True, 1, 1, 8), (2, True, 4, 4, 8)]
+    assert len({r["score"] for r in rows if r["doc_id"] == 1}) == 1 and all(r["score"] < 0 for r in rows)
+
+
 def test_an_empty_table_has_no_scores(spark):
     assert katz.score_texts(documents(spark, []), F.lit(True)).count() == 0
