@@ -172,10 +172,15 @@ class Block:
         return np.concatenate([np.empty(0, kind), *(_open(x, kind) for x in self.row[name] or ())])
 
 
-def _rows(batches, order: int, bits: int):
-    for batch in batches:
-        for i in range(len(batch)):
-            yield Block({n: batch.column(n)[i].as_py() for n in batch.schema.names}, order, bits)
+def _each(work, order: int, bits: int):
+    """Do ``work`` on one block after another. A block is freed before the next one is built."""
+
+    def run(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                yield from work(Block({n: batch.column(n)[i].as_py() for n in batch.schema.names}, order, bits))
+
+    return run
 
 
 def _seen(counts: np.ndarray) -> np.ndarray:
@@ -310,7 +315,8 @@ class Model:
             seen = grams.totals > 0
             found = weights[grams.history] + found[grams.tail]
             found[seen] = np.log10(self.seen_shares(block, n)[seen])
-            tokens = np.where(grams.at >= 0, found[grams.at], tokens)
+            ends = grams.at >= 0
+            tokens[ends] = found[grams.at[ends]]
         return tokens
 
 
@@ -354,46 +360,40 @@ def score_texts(
     def attach(answers, **columns):
         return blocks.join(answers.select("block", *(F.col(f"answers.{c}").alias(n) for n, c in columns.items())), "block", "left")
 
-    def ask_counts(n):
-        def ask(batches):
-            for b in _rows(batches, n, bits):
-                grams = b.grams[-1]
-                counted_here = None if n == 1 else _seen(grams.own[~grams.wide])
-                sent = _by_part(grams.keys, grams.wide, bits)
-                yield from _ask(b.block, grams.keys[sent], grams.own[sent].astype(np.int32), bits, counted_here)
-
-        return ask
+    def ask_counts(b):
+        grams = b.grams[-1]
+        counted_here = None if len(b.grams) == 1 else _seen(grams.own[~grams.wide])
+        sent = _by_part(grams.keys, grams.wide, bits)
+        yield from _ask(b.block, grams.keys[sent], grams.own[sent].astype(np.int32), bits, counted_here)
 
-    def ask_weights(batches):
-        for b in _rows(batches, order, bits):
-            for n in range(2, order + 1):
-                sums, wanted = model.taken(b, n)
-                shorter = b.grams[n - 2]
-                sent = _by_part(shorter.keys, wanted | (shorter.wide & (sums[:, 0] > 0)), bits)
-                yield from _ask(b.block, shorter.keys[sent], sums[sent], bits, wanted=wanted[sent], table=n - 2)
+    def ask_weights(b):
+        for n in range(2, order + 1):
+            sums, wanted = model.taken(b, n)
+            shorter = b.grams[n - 2]
+            sent = _by_part(shorter.keys, wanted | (shorter.wide & (sums[:, 0] > 0)), bits)
+            yield from _ask(b.block, shorter.keys[sent], sums[sent], bits, wanted=wanted[sent], table=n - 2)
 
     for n in range(1, order + 1):
-        counts = exchange(ask_counts(n), _count, _ANSWERS, f"katz_counts_{n}")
+        counts = exchange(_each(ask_counts, n, bits), _count, _ANSWERS, f"katz_counts_{n}")
         model.discounts.append(Discounts(counts))
         blocks = attach(counts, **{f"totals{n}": "totals", f"owners{n}": "owned"})
-    blocks = attach(exchange(ask_weights, _backoff, _WEIGHTS, "katz_weights"), weights="totals")
-
-    def score(batches):
-        for b in _rows(batches, order, bits):
-            words, word = model.discounts[0], b.grams[0].totals
-            base = np.log10((word + 0.1) / (words.total + 0.1 * (words.distinct + 1)))
-            known = np.add.reduceat((word > 0)[b.tokens].astype(np.int64), b.start)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(b.row["ids"], pa.int64()), pa.array([not x for x in b.row["learn"]]),
-                    pa.array(b.counts.astype(np.int64)), pa.array(known), pa.array(np.full(len(b.start), words.total)),
-                    pa.array(np.add.reduceat(base[b.tokens], b.start)),
-                    pa.array(np.add.reduceat(model.scores(b, bits), b.start)),
-                ],
-                names=_names(_SCORES),
-            )
-
-    scores = written(blocks.mapInArrow(score, _SCORES), "katz_scores").withColumnRenamed("doc_id", key)
+    blocks = attach(exchange(_each(ask_weights, order, bits), _backoff, _WEIGHTS, "katz_weights"), weights="totals")
+
+    def score(b):
+        words, word = model.discounts[0], b.grams[0].totals
+        base = np.log10((word + 0.1) / (words.total + 0.1 * (words.distinct + 1)))
+        known = np.add.reduceat((word > 0)[b.tokens].astype(np.int64), b.start)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(b.row["ids"], pa.int64()), pa.array([not x for x in b.row["learn"]]),
+                pa.array(b.counts.astype(np.int64)), pa.array(known), pa.array(np.full(len(b.start), words.total)),
+                pa.array(np.add.reduceat(base[b.tokens], b.start)),
+                pa.array(np.add.reduceat(model.scores(b, bits), b.start)),
+            ],
+            names=_names(_SCORES),
+        )
+
+    scores = written(blocks.mapInArrow(_each(score, order, bits), _SCORES), "katz_scores").withColumnRenamed("doc_id", key)
     for table in tables:
         spark.sql(f"DROP TABLE {table}")
     return scores

@@ -1,7 +1,9 @@
 import math
+import weakref
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from texts import documents, invented_texts, odd_texts, words
@@ -121,5 +123,29 @@ def test_repeated_ids_are_scored_each_time(spark):
     assert len({r["score"] for r in rows if r["doc_id"] == 1}) == 1 and all(r["score"] < 0 for r in rows)
 
 
+@pytest.mark.parametrize("learn", [True, None])
+def test_texts_may_all_be_for_training_or_all_held_out(spark, learn):
+    docs = documents(spark, ["a b", None, "b a b"])
+    rows = katz.score_texts(docs, F.lit(learn).cast("boolean")).orderBy("doc_id").collect()
+    assert [(r["held_out"], r["n_tokens"], r["train_tokens"]) for r in rows] == [(not learn, n, 8 if learn else 0) for n in (3, 1, 4)]
+    assert all(r["score"] < 0 if learn else r["score"] == 0 for r in rows)
+
+
+def test_a_block_is_freed_before_the_next_one_is_built(monkeypatch):
+    alive = []
+
+    class Block:
+        def __init__(self, row, order, bits):
+            assert all(x() is None for x in alive)
+            alive.append(weakref.ref(self))
+
+    def work(block):
+        yield block.__class__.__name__
+
+    monkeypatch.setattr(katz, "Block", Block)
+    batch = pa.RecordBatch.from_pydict({"block": [1, 2, 3]})
+    assert list(katz._each(work, 3, 0)([batch, batch])) == ["Block"] * 6 and len(alive) == 6
+
+
 def test_an_empty_table_has_no_scores(spark):
     assert katz.score_texts(documents(spark, []), F.lit(True)).count() == 0
