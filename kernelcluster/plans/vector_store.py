duplicate_vector_groups: group by content hashes instead of the arrays

Symptom: The query wrote 325 MB of shuffle data for 78 MB of vectors, and read as much.
Evidence: The plan shuffled the full arrays three times: once to find the current delivery of each vector, and twice to group by content, because distinct labels are counted in two steps.
Fix: Two 64-bit hashes of the indices and values are the grouping key, so the arrays only go through the first shuffle. Among a billion vectors the chance that two different ones agree in both hashes is about 1e-21.
Effect: at 1 GB of input CPU 364 -> 309 s, shuffle 3.27 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 277 -> 176 MB; at 6 GB of input CPU 1034 -> 776 s, shuffle 19.64 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.59 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 277 -> 243 MB; with hot keys, at 1 GB of input CPU 388 -> 286 s, shuffle 3.27 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 277 -> 176 MB.

@@ -190,9 +190,9 @@ def norm_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int =
         "collection_id", "n", F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"))
 
 
-def _content_key():
-    """Hashable content of a vector; -0.0 is folded into 0.0 so equal values hash alike."""
-    return F.xxhash64(F.col("indices"), F.transform("values", lambda x: x + F.lit(0.0)))
+def _content_key(*start):
+    """Hashable content of a vector; -0.0 is folded into 0.0 so equal values hash alike. Each ``start`` gives another hash."""
+    return F.xxhash64(*start, F.col("indices"), F.transform("values", lambda x: x + F.lit(0.0)))
 
 
 def approx_distinct_vectors(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -205,9 +205,15 @@ def approx_distinct_vectors(spark: SparkSession, tables_dir: str, rsd: float = 0
 
 
 def duplicate_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of different vector ids in one collection with identical content."""
-    v = usable_vectors(spark, tables_dir)
-    groups = v.groupBy("collection_id", "indices", "values").agg(
+    """Groups of different vector ids in one collection with identical content.
+
+    Two independent 64-bit hashes stand for the content, so that grouping never
+    shuffles the arrays. Among a billion vectors, the chance that any two
+    different ones agree in both is about 1e-21.
+    """
+    v = usable_vectors(spark, tables_dir).select(
+        "collection_id", "vec_id", "label", _content_key().alias("content"), _content_key(F.lit(1)).alias("content_again"))
+    groups = v.groupBy("collection_id", "content", "content_again").agg(
         F.min("vec_id").alias("first_id"),
         F.count(F.lit(1)).alias("n_ids"),
         F.count_distinct("label").alias("label_values"),
